@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.partitioning import (
     SNAPSHOT_COLUMN, run_date_text, validate_partition_key, write_partitioned, write_snapshot,
 )
-from lakeward.plans.register import register_tables
+from lakeward.plans.register import REGISTER_SCHEMA, register_dataset, register_tables
 from lakeward.session import unique_name, work_dir
 from lakeward.sources.catalog import attach_parquet_tables, qualified, scan_table
 
@@ -56,9 +56,10 @@ def run_overwrite(spark: SparkSession, sources, root: str, database: str) -> Dat
     checked = _validated(spark, sources)
     for s, df, key in checked:
         write_partitioned(df, f"{root.rstrip('/')}/{s.table}", key)
-    return register_tables(spark, root, database,
-                           hints={s.table: df.schema for s, df, _ in checked},
-                           tables=[s.table for s, _, _ in checked])
+    rows = [register_dataset(spark, f"{root.rstrip('/')}/{s.table}", database, s.table,
+                             hint=df.schema, written_schema=df.schema)
+            for s, df, _ in checked]
+    return spark.createDataFrame(rows, REGISTER_SCHEMA)
 
 
 def run_snapshot(spark: SparkSession, sources, root: str, database: str,

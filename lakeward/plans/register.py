@@ -54,15 +54,17 @@ def dataset_schema(spark: SparkSession, folder: str, table: str) -> T.StructType
 
 def register_dataset(
     spark: SparkSession, folder: str, database: str, table: str,
-    hint: T.StructType | None = None,
+    hint: T.StructType | None = None, written_schema: T.StructType | None = None,
 ) -> tuple[str, list[str], int]:
     """Create or replace ``database.table`` over the dataset in ``folder``.
 
     Partition column types: ``date`` is a date, others take their type from ``hint`` (the
     source schema) and are text otherwise, so values such as ``007`` keep their spelling.
+    ``written_schema``, when the caller has just written every file of the dataset with
+    that schema, saves the pass that merges the schemas of all data files.
     """
     part_cols = partition_columns_of(spark, folder)
-    merged = dataset_schema(spark, folder, table)
+    merged = written_schema if written_schema is not None else dataset_schema(spark, folder, table)
     lowered = {c.lower() for c in part_cols}
     hints = {f.name.lower(): f.dataType for f in (hint.fields if hint else [])}
     data_fields = [f for f in merged.fields if f.name.lower() not in lowered]

@@ -92,3 +92,79 @@ def read_count_report(spark: SparkSession, path: str, with_schema: bool = False)
     out = df.select(*[c.cast("bigint").alias("count") if n == "count" else c
                       for c, n in zip(cols, df.columns)])
     return out
+
+
+def count_all_tables_resumable(
+    spark: SparkSession, progress_dir: str, databases: list[str] | None = None,
+    batch_size: int = 8, parallelism: int = 8,
+) -> DataFrame:
+    """Catalog-wide count that saves its progress after each batch of tables.
+
+    Tables already saved with a count in ``progress_dir`` are kept; the others (absent, or
+    saved with an error) are counted in batches, each batch saved as its own report part
+    before the next starts. Rerunning after a stop therefore counts only what is missing
+    and ends with the same report as an uninterrupted run; each table appears once.
+    """
+    from lakeward import fs
+
+    saved = read_progress(spark, progress_dir)
+    done = {(r["table_schema"], r["tableName"]) for r in
+            saved.where(F.col("count").isNotNull() & F.col("error").isNull())
+            .select("table_schema", "tableName").collect()}
+    todo = [(db, name) for db, name, _ in catalog_entries(spark, databases)
+            if (db, name) not in done]
+    existing = len([e for e in fs.list_dir(spark, progress_dir) if e.name.startswith("batch-")])
+    for i in range(0, len(todo), batch_size):
+        rows = count_tables(spark, todo[i:i + batch_size], parallelism)
+        part = f"{progress_dir.rstrip('/')}/batch-{existing + i // batch_size:06d}"
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(part)
+    return latest_report(spark, progress_dir)
+
+
+def read_progress(spark: SparkSession, progress_dir: str) -> DataFrame:
+    from lakeward import fs
+
+    parts = sorted(e.path for e in fs.list_dir(spark, progress_dir)
+                   if e.is_dir and e.name.startswith("batch-"))
+    if not parts:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*parts).withColumn(
+        "_part", F.col("_metadata.file_path"))
+
+
+def latest_report(spark: SparkSession, progress_dir: str) -> DataFrame:
+    """The saved report: per table, its latest saved result (a count wins over an error)."""
+    saved = read_progress(spark, progress_dir)
+    if "_part" not in saved.columns:
+        return saved
+    ranked = saved.groupBy("table_schema", "tableName").agg(
+        F.max_by(F.struct("count", "error"),
+                 F.struct(F.col("count").isNotNull(), F.col("_part"))).alias("r"))
+    return ranked.select("table_schema", "tableName", F.col("r.count").alias("count"),
+                         F.col("r.error").alias("error"))
+
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("previous", T.LongType()),
+    T.StructField("current", T.LongType()),
+    T.StructField("delta", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def compare_count_reports(previous: DataFrame, current: DataFrame,
+                          name: str = "tableName") -> DataFrame:
+    """Per table in either report: both counts, the change, and new/gone/shrank/grew/same."""
+    p = previous.select(F.col(name).alias("table_name"), F.col("count").alias("previous"))
+    c = current.select(F.col(name).alias("table_name"), F.col("count").alias("current"))
+    j = p.join(c, "table_name", "full_outer")
+    delta = F.col("current") - F.col("previous")
+    status = (
+        F.when(F.col("previous").isNull(), "new")
+        .when(F.col("current").isNull(), "gone")
+        .when(delta < 0, "shrank").when(delta > 0, "grew").otherwise("same")
+    )
+    return j.select("table_name", "previous", "current", delta.alias("delta"),
+                    status.alias("status"))

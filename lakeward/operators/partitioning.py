@@ -155,6 +155,33 @@ def snapshot_path(root: str, table: str, run_date: dt.date | str | None) -> str:
     return f"{root.rstrip('/')}/{table}/{SNAPSHOT_COLUMN}={run_date_text(run_date)}"
 
 
+def check_compatible(spark: SparkSession, df: DataFrame, table_root: str, table: str,
+                     key: str) -> None:
+    """Refuse a snapshot whose columns change type, or whose key differs, from the newest
+    existing day of the table. Added columns are fine: older days read them as null."""
+    days = sorted(e for e in (x.name for x in fs.list_dir(spark, table_root) if x.is_dir)
+                  if e.startswith(SNAPSHOT_COLUMN + "="))
+    if not days:
+        return
+    newest = f"{table_root.rstrip('/')}/{days[-1]}"
+    keys = [e.name.split("=", 1)[0] for e in fs.list_dir(spark, newest)
+            if e.is_dir and "=" in e.name]
+    if keys and keys[0].lower() != key.lower():
+        raise PartitionSpecError(
+            f"snapshot of {table} is partitioned by {key!r}, earlier days by {keys[0]!r}")
+    try:
+        old = spark.read.parquet(newest).schema
+    except Exception:
+        return
+    before = {f.name.lower(): f.dataType for f in old.fields if f.name.lower() != key.lower()}
+    for f in df.schema.fields:
+        prev = before.get(f.name.lower())
+        if prev is not None and prev != f.dataType:
+            raise PartitionSpecError(
+                f"snapshot of {table} changes column {f.name!r} from "
+                f"{prev.simpleString()} to {f.dataType.simpleString()}")
+
+
 def write_snapshot(
     df: DataFrame, root: str, table: str, key: str,
     run_date: dt.date | str | None = None, rebalance: bool = True,
@@ -175,6 +202,7 @@ def write_snapshot(
         )
     day = snapshot_path(root, table, run_date)
     check_target(spark, df, day, allow_dated=True, key=name)
+    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name)
     staging = f"{root.rstrip('/')}/{table}/_staging-{uuid.uuid4().hex[:12]}"
     _write(df, staging, name, rebalance)
     if fs.exists(spark, day):

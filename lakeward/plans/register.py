@@ -113,3 +113,29 @@ def register_tables(
     rows = [register_dataset(spark, e.path, database, e.name, hints.get(e.name))
             for e in sorted(folders, key=lambda e: e.name)]
     return spark.createDataFrame(rows, REGISTER_SCHEMA)
+
+
+def register_written_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the HR tables (the company dimension as a 2024-01-01 snapshot by companycode,
+    the change lookup by year_month), register both from the files, and report them."""
+    from lakeward.operators.partitioning import write_partitioned, write_snapshot
+    from lakeward.session import read_table, unique_name, work_dir
+
+    root = work_dir(spark, "registered")
+    dim = read_table(spark, tables_dir, "dimcompany")
+    changes = read_table(spark, tables_dir, "division_changes")
+    write_snapshot(dim, root, "dimcompany", "companycode", "2024-01-01")
+    write_partitioned(changes, f"{root}/division_changes", "year_month")
+    database = unique_name("registered")
+    hints = {"dimcompany": dim.schema, "division_changes": changes.schema}
+    register_tables(spark, root, database, hints)
+    return register_tables(spark, root, database, hints)
+
+
+REGISTERED_TABLES_SQL = """
+SELECT 'dimcompany' AS table_name, ['date', 'companycode'] AS partition_columns,
+       count(DISTINCT coalesce(nullif(companycode, ''), chr(0))) AS partitions FROM dimcompany
+UNION ALL
+SELECT 'division_changes', ['year_month'],
+       count(DISTINCT coalesce(nullif(year_month, ''), chr(0))) FROM division_changes
+"""

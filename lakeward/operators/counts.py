@@ -96,7 +96,7 @@ def read_count_report(spark: SparkSession, path: str, with_schema: bool = False)
 
 def count_all_tables_resumable(
     spark: SparkSession, progress_dir: str, databases: list[str] | None = None,
-    batch_size: int = 8, parallelism: int = 8,
+    batch_size: int = 8, parallelism: int = 8, tables: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Catalog-wide count that saves its progress after each batch of tables.
 
@@ -104,6 +104,7 @@ def count_all_tables_resumable(
     saved with an error) are counted in batches, each batch saved as its own report part
     before the next starts. Rerunning after a stop therefore counts only what is missing
     and ends with the same report as an uninterrupted run; each table appears once.
+    ``tables`` replaces the catalog listing with an explicit work list.
     """
     from lakeward import fs
 
@@ -111,8 +112,9 @@ def count_all_tables_resumable(
     done = {(r["table_schema"], r["tableName"]) for r in
             saved.where(F.col("count").isNotNull() & F.col("error").isNull())
             .select("table_schema", "tableName").collect()}
-    todo = [(db, name) for db, name, _ in catalog_entries(spark, databases)
-            if (db, name) not in done]
+    work = tables if tables is not None else [
+        (db, name) for db, name, _ in catalog_entries(spark, databases)]
+    todo = [t for t in work if t not in done]
     existing = len([e for e in fs.list_dir(spark, progress_dir) if e.name.startswith("batch-")])
     for i in range(0, len(todo), batch_size):
         rows = count_tables(spark, todo[i:i + batch_size], parallelism)

@@ -9,6 +9,8 @@ inventory table already has this shape, which is how very large buckets should b
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +30,56 @@ def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None)
     """Every file below ``root`` (hidden names included), keys relative to ``root``.
 
     Files under any ``exclude`` folder, such as an output root inside the input tree, are
-    left out.
+    left out. The walk uses Arrow's native file-system listing where it supports the
+    scheme (local disk, HDFS, S3) and the Hadoop API otherwise; only names, sizes and
+    times are collected.
     """
+    listed = _arrow_walk(root, exclude or [])
+    if listed is None:
+        listed = _hadoop_walk(spark, root, exclude or [])
+    return spark.createDataFrame(listed, LISTING_SCHEMA)
+
+
+def _arrow_walk(root: str, exclude: list[str]):
+    try:
+        import pyarrow.fs as pafs
+    except ImportError:
+        return None
+    try:
+        if "://" in root:
+            filesystem, base = pafs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = pafs.LocalFileSystem(), os.path.abspath(
+                root[len("file:"):] if root.startswith("file:") else root)
+        skip = []
+        for e in exclude:
+            skip.append((pafs.FileSystem.from_uri(e)[1] if "://" in e else os.path.abspath(
+                e[len("file:"):] if e.startswith("file:") else e)).rstrip("/") + "/")
+        base = base.rstrip("/")
+        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True,
+                                                            allow_not_found=True))
+    except Exception:
+        return None
+    rows = []
+    for info in infos:
+        if info.type != pafs.FileType.File or any(info.path.startswith(x) for x in skip):
+            continue
+        mtime = info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) if info.mtime else None
+        rows.append((info.path[len(base) + 1:], int(info.size or 0), mtime))
+    return rows
+
+
+def _hadoop_walk(spark: SparkSession, root: str, exclude: list[str]):
     base = fs.qualify(spark, root).rstrip("/") + "/"
-    skip = [fs.qualify(spark, e).rstrip("/") + "/" for e in (exclude or [])]
+    skip = [fs.qualify(spark, e).rstrip("/") + "/" for e in exclude]
     rows = []
     for f in fs.walk_files(spark, root):
         if any(f.path.startswith(s) for s in skip):
             continue
-        key = _unescape(f.path[len(base):])
+        key = unquote(f.path[len(base):])
         ts = dt.datetime.fromtimestamp(f.modified_ms / 1000, dt.timezone.utc).replace(tzinfo=None)
         rows.append((key, f.length, ts))
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
-
-
-def _unescape(key: str) -> str:
-    from urllib.parse import unquote
-    return unquote(key)
+    return rows
 
 
 def with_names(objects: DataFrame) -> DataFrame:

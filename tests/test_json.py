@@ -105,3 +105,39 @@ def test_shape_against_the_decoder():
     assert shape_of(" \n")["empty"] and shape_of("[1, {\"k\": true}]")["fields"] == [
         {"field": "k", "type": "boolean"}]
     assert shape_of(json.dumps({"n": 10 ** 30}))["fields"] == [{"field": "n", "type": "integer"}]
+
+
+def test_size_quantiles_are_actual_values_of_close_rank(spark, tables_dir):
+    import math
+
+    from lakeward.audits.objects import approx_object_size_quantiles
+    from lakeward.session import read_table
+
+    sizes = {}
+    for r in read_table(spark, tables_dir, "bucket_objects").select("bucket", "size_bytes").collect():
+        sizes.setdefault(r["bucket"], []).append(r["size_bytes"])
+    for r in approx_object_size_quantiles(spark, tables_dir).collect():
+        values = sorted(sizes[r["bucket"]])
+        n = len(values)
+        assert r["objects"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_schema_report_matches_conversion_output(spark, tmp):
+    from lakeward.audits.objects import folder_schemas
+
+    _write_tree(f"{tmp}/in")
+    out = f"{tmp}/out"
+    converted = {r["folder"]: r["rows"] for r in convert_json_tree(spark, f"{tmp}/in", out).collect()}
+    objects = spark.createDataFrame(
+        [(k, len(v.encode()), v) for k, v in TREE.items()],
+        "object_key string, size_bytes bigint, body string")
+    report = {r["folder"]: r["schema"] for r in folder_schemas(spark, objects).collect()}
+    for folder, rows in converted.items():
+        if rows is None:
+            continue
+        target = f"{out}/{folder}" if folder else out
+        assert read_folder_output(spark, target).schema.simpleString() == report[folder], folder

@@ -28,6 +28,7 @@ CASES = [
     (objects.json_duplicate_objects, objects.DUPLICATE_OBJECTS_SQL),
     (objects.json_skipped_objects, objects.SKIPPED_OBJECTS_SQL),
     (objects.json_nested_folder_waves, objects.FOLDER_WAVES_SQL),
+    (objects.json_conversion_plan, objects.CONVERSION_PLAN_SQL),
     (catalog_jobs.scan_catalog_table, catalog_jobs.SCAN_DIMCOMPANY_SQL),
     (catalog_jobs.count_table_rows, catalog_jobs.COUNT_PRODUCT_PUTS_SQL),
     (catalog_jobs.write_count_report_roundtrip, catalog_jobs.TWO_TABLE_COUNTS_SQL),

@@ -141,3 +141,13 @@ def test_schema_report_matches_conversion_output(spark, tmp):
             continue
         target = f"{out}/{folder}" if folder else out
         assert read_folder_output(spark, target).schema.simpleString() == report[folder], folder
+
+
+def test_quarantined_files_are_set_aside(spark, tmp):
+    _write_tree(f"{tmp}/in")
+    bad = read_json_files(spark, [f"{tmp}/in/bad/1.json"]).select(
+        F.col("source_path").alias("path"))
+    res = {r["folder"]: r["rows"] for r in
+           convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", exclude=bad).collect()}
+    assert res["bad"] == 1 and res["a"] == 3
+    assert "_corrupt_record" not in read_folder_output(spark, f"{tmp}/out/bad").columns

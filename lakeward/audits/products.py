@@ -57,13 +57,19 @@ def late_puts(puts: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
 
 
 def tag_counts(puts: DataFrame) -> DataFrame:
-    """Per tag: distinct puts carrying it and total occurrences (repeats in a list count)."""
-    per_position = (
+    """Per tag: distinct puts carrying it and total occurrences (repeats in a list count).
+
+    Retried copies of a put carry the same list, so an occurrence is a distinct list
+    position of a put. Rows are shuffled once by put_id (copies meet, a hot tag is spread),
+    positions are deduplicated and counted per (put_id, tag) without another shuffle, then
+    a partial count per tag feeds the second and last shuffle.
+    """
+    per_put = (
         puts.select("put_id", F.posexplode("tags").alias("pos", "tag"))
         .where(F.col("tag").isNotNull())
-        .dropDuplicates(["put_id", "pos"])
+        .repartition("put_id")
+        .groupBy("put_id", "tag").agg(F.count_distinct("pos").alias("n"))
     )
-    per_put = per_position.groupBy("tag", "put_id").agg(F.count(F.lit(1)).alias("n"))
     return per_put.groupBy("tag").agg(
         F.count(F.lit(1)).alias("puts"), F.sum("n").cast("bigint").alias("occurrences")
     )

@@ -170,6 +170,6 @@ SELECT key, value,
 FROM v
 """
 
-FILE_REPORT_ROWS_SQL = """
+ROWS_PER_INSTRUCTOR_FOLDER_SQL = """
 SELECT nullif(instructor, '') AS part_value, count(*) AS rows FROM enrollments GROUP BY 1
 """

@@ -8,9 +8,11 @@ handled by different tasks. Each chunk is processed locally, and a small per-chu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.session import shared_dir
+
 CHUNK = "_chunk"
 
 
@@ -27,7 +29,6 @@ def chunk_by_range(df: DataFrame, keys: list[str], order: list[str],
         df.repartitionByRange(n, *[F.col(c) for c in keys + order])
         .withColumn(CHUNK, F.spark_partition_id())
     )
-    from lakeward.session import shared_dir
     shared_dir(spark)
     return tagged.checkpoint(eager=True)
 
@@ -80,8 +81,3 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
         .withColumn(out, F.col(out) + F.col("_before"))
         .drop("_before", CHUNK)
     )
-
-
-def null_safe_key(c: Column) -> Column:
-    """Grouping helper: a column usable as a join key where null must match null."""
-    return F.coalesce(c.cast("string"), F.lit("\u0000null"))

@@ -3,6 +3,7 @@ store, send them in batches, and apply keyed puts to a lake table."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable
 
@@ -49,7 +50,6 @@ def _tagged(name: str, c: Column, dtype: T.DataType) -> Column:
 
 
 def _json_name(name: str) -> str:
-    import json
     return json.dumps(name, ensure_ascii=False)
 
 

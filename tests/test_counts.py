@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from lakeward.operators.counts import (
     compare_count_reports, count_all_tables, count_table, read_count_report, write_count_report,

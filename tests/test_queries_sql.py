@@ -54,3 +54,19 @@ ODD = [c for c in CASES if c[0] not in (product_load.product_put_apply,)]
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
 def test_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_file_report_rows_match_source(spark, tables_dir):
+    report = partitions.partition_file_report(spark, tables_dir)
+    assert_same(report.select("part_value", "rows"), tables_dir,
+                partitions.ROWS_PER_INSTRUCTOR_FOLDER_SQL)
+    assert report.where("files < 1 OR bytes <= 0").count() == 0
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, tables_dir):
+    from lakeward.session import read_table
+
+    puts = read_table(spark, tables_dir, "product_puts")
+    one = products.version_history(puts.coalesce(1))
+    many = products.version_history(puts.repartition(7, "put_ts"))
+    assert sorted(one.collect()) == sorted(many.collect())

@@ -4,7 +4,9 @@ tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from lakeward.audits import hr, objects, partitions, products
-from lakeward.plans import catalog_jobs, hr_jobs, product_load, publish_jobs, register
+from lakeward.plans import (
+    catalog_jobs, hr_jobs, product_load, publish_jobs, register, sales_jobs,
+)
 
 from .sqlcheck import assert_same
 
@@ -40,6 +42,12 @@ CASES = [
     (publish_jobs.move_partition_key_last, publish_jobs.KEY_LAST_SQL),
     (publish_jobs.snapshot_backfill_days, publish_jobs.BACKFILL_SQL),
     (register.register_written_tables, register.REGISTERED_TABLES_SQL),
+    (sales_jobs.scan_customer, sales_jobs.SCAN_CUSTOMER_SQL),
+    (sales_jobs.count_lineitem, sales_jobs.COUNT_LINEITEM_SQL),
+    (sales_jobs.count_sales_tables, sales_jobs.COUNT_SALES_SQL),
+    (sales_jobs.customer_nation_last, sales_jobs.NATION_LAST_SQL),
+    (sales_jobs.customers_by_segment, sales_jobs.SEGMENT_COUNTS_SQL),
+    (sales_jobs.export_part_items, sales_jobs.PART_ITEMS_SQL),
 ]
 
 

@@ -78,6 +78,9 @@ UNION ALL SELECT 'events', count(*) FROM events
 NATION_LAST_SQL = "SELECT c_custkey, c_name, c_acctbal, c_mktsegment, c_nationkey FROM customer"
 SEGMENT_COUNTS_SQL = "SELECT c_mktsegment, count(*) AS n FROM customer GROUP BY 1"
 PART_ITEMS_SQL = """
-SELECT '{"p_partkey":{"N":"' || p_partkey || '"},"p_brand":{"S":"' || p_brand || '"}}' AS item
+SELECT '{' || concat_ws(',',
+         CASE WHEN p_partkey IS NOT NULL THEN '"p_partkey":{"N":"' || p_partkey || '"}' END,
+         CASE WHEN p_brand IS NOT NULL THEN '"p_brand":{"S":' || to_json(p_brand) || '}' END)
+       || '}' AS item
 FROM part
 """

@@ -1,0 +1,2 @@
+"""Writers and single-dataset operations: partitioned rewrites, counts, compaction, keyed
+items."""

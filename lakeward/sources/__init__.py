@@ -1,0 +1 @@
+"""Readers: catalog tables, object listings and whole-file JSON."""

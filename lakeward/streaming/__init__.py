@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: keyed upsert, hourly counts, deduplicated append, folder
+arrivals and JSON landing conversion."""

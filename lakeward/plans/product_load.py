@@ -62,3 +62,13 @@ SELECT product_id, version, pro_ver, name, order_id, put_id FROM w WHERE rn = 1
 UNION ALL
 SELECT * FROM t WHERE product_id NOT IN (SELECT product_id FROM w)
 """
+
+TAGGED_ITEMS_SQL = """
+SELECT put_id, '{' || concat_ws(',',
+    CASE WHEN product_id IS NOT NULL THEN '"product_id":{"N":"' || product_id || '"}' END,
+    CASE WHEN version IS NOT NULL THEN '"version":{"N":"' || version || '"}' END,
+    CASE WHEN pro_ver IS NOT NULL THEN '"pro_ver":{"N":"' || pro_ver || '"}' END,
+    CASE WHEN name IS NOT NULL THEN '"name":{"S":' || to_json(name) || '}' END,
+    CASE WHEN order_id IS NOT NULL THEN '"order_id":{"N":"' || order_id || '"}' END) || '}' AS item
+FROM (SELECT DISTINCT put_id, product_id, version, pro_ver, name, order_id FROM product_puts)
+"""

@@ -151,16 +151,17 @@ def run_date_text(run_date: dt.date | str | None) -> str:
     return dt.date.fromisoformat(str(run_date)).isoformat()
 
 
-def snapshot_path(root: str, table: str, run_date: dt.date | str | None) -> str:
-    return f"{root.rstrip('/')}/{table}/{SNAPSHOT_COLUMN}={run_date_text(run_date)}"
+def snapshot_path(root: str, table: str, run_date: dt.date | str | None,
+                  date_column: str = SNAPSHOT_COLUMN) -> str:
+    return f"{root.rstrip('/')}/{table}/{date_column}={run_date_text(run_date)}"
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, table_root: str, table: str,
-                     key: str) -> None:
+                     key: str, date_column: str = SNAPSHOT_COLUMN) -> None:
     """Refuse a snapshot whose columns change type, or whose key differs, from the newest
     existing day of the table. Added columns are fine: older days read them as null."""
     days = sorted(e for e in (x.name for x in fs.list_dir(spark, table_root) if x.is_dir)
-                  if e.startswith(SNAPSHOT_COLUMN + "="))
+                  if e.startswith(date_column + "="))
     if not days:
         return
     newest = f"{table_root.rstrip('/')}/{days[-1]}"
@@ -185,24 +186,26 @@ def check_compatible(spark: SparkSession, df: DataFrame, table_root: str, table:
 def write_snapshot(
     df: DataFrame, root: str, table: str, key: str,
     run_date: dt.date | str | None = None, rebalance: bool = True,
+    date_column: str = SNAPSHOT_COLUMN,
 ) -> str:
     """Write a full copy of ``df`` as the ``run_date`` snapshot of ``table``.
 
     The day is written to a hidden staging folder next to it and swapped in afterwards, so a
     run that stops part-way never leaves a partial day visible, and a rerun replaces exactly
-    that day. A source with its own ``date`` column is refused, since the folder value would
-    shadow it when the table root is read.
+    that day. A source with its own column named like the snapshot column is refused, since
+    the folder value would shadow it when the table root is read; ``date_column`` names the
+    snapshot column differently for such sources.
     """
     spark = df.sparkSession
     name = validate_partition_key(df, key)
-    if any(c.lower() == SNAPSHOT_COLUMN for c in df.columns):
+    if any(c.lower() == date_column.lower() for c in df.columns):
         raise PartitionSpecError(
-            f"source of {table} has its own {SNAPSHOT_COLUMN!r} column, "
-            "which the snapshot folder would shadow"
+            f"source of {table} has its own {date_column!r} column, "
+            "which the snapshot folder would shadow; pass another date_column"
         )
-    day = snapshot_path(root, table, run_date)
+    day = snapshot_path(root, table, run_date, date_column)
     check_target(spark, df, day, allow_dated=True, key=name)
-    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name)
+    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column)
     staging = f"{root.rstrip('/')}/{table}/_staging-{uuid.uuid4().hex[:12]}"
     _write(df, staging, name, rebalance)
     if fs.exists(spark, day):

@@ -77,6 +77,9 @@ def test_snapshot_refuses_own_date_column(spark, tmp):
     df = spark.createDataFrame([(1, "a", "x")], "id int, k string, Date string")
     with pytest.raises(PartitionSpecError):
         write_snapshot(df, tmp, "t", "k", "2024-01-01")
+    write_snapshot(df, tmp, "t", "k", "2024-01-01", date_column="snapshot_date")
+    back = spark.read.parquet(f"{tmp}/t").first()
+    assert back["Date"] == "x" and str(back["snapshot_date"]) == "2024-01-01"
 
 
 def test_snapshot_rerun_replaces_that_day_only(spark, tmp):

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeward import fs
-from lakeward.operators.partitioning import SNAPSHOT_COLUMN, schema_ddl
+from lakeward.operators.partitioning import (
+    SNAPSHOT_COLUMN, schema_ddl, write_partitioned, write_snapshot,
+)
+from lakeward.session import read_table, unique_name, work_dir
 from lakeward.sources.catalog import qualified, quote_ident
 
 
@@ -118,9 +121,6 @@ def register_tables(
 def register_written_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the HR tables (the company dimension as a 2024-01-01 snapshot by companycode,
     the change lookup by year_month), register both from the files, and report them."""
-    from lakeward.operators.partitioning import write_partitioned, write_snapshot
-    from lakeward.session import read_table, unique_name, work_dir
-
     root = work_dir(spark, "registered")
     dim = read_table(spark, tables_dir, "dimcompany")
     changes = read_table(spark, tables_dir, "division_changes")

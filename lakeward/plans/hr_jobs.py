@@ -9,6 +9,7 @@ Both then register the written tables in the catalog.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,21 @@ def _validated(spark: SparkSession, sources) -> list[tuple[SourceTable, DataFram
     return out
 
 
+def _each(checked, work) -> None:
+    """Run ``work`` for every validated source as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(checked))) as pool:
+        for f in [pool.submit(work, *item) for item in checked]:
+            f.result()
+
+
 def run_overwrite(spark: SparkSession, sources, root: str, database: str) -> DataFrame:
-    """Rewrite each source to ``<root>/<table>/`` by its key and register the results."""
+    """Rewrite each source to ``<root>/<table>/`` by its key and register the results.
+
+    Every source is validated before anything is written; the tables are then written as
+    concurrent jobs.
+    """
     checked = _validated(spark, sources)
-    for s, df, key in checked:
-        write_partitioned(df, f"{root.rstrip('/')}/{s.table}", key)
+    _each(checked, lambda s, df, key: write_partitioned(df, f"{root.rstrip('/')}/{s.table}", key))
     rows = [register_dataset(spark, f"{root.rstrip('/')}/{s.table}", database, s.table,
                              hint=df.schema, written_schema=df.schema)
             for s, df, _ in checked]
@@ -66,13 +77,13 @@ def run_snapshot(spark: SparkSession, sources, root: str, database: str,
                  run_date: dt.date | str | None = None) -> DataFrame:
     """Write each source as the day's snapshot under ``<root>/<table>/date=<day>/``.
 
-    The run date is taken once for the whole run. The tables are then registered,
+    The run date is taken once for the whole run, every source is validated before anything
+    is written, and the tables are written as concurrent jobs. They are then registered,
     partitioned by (date, key), with every day visible.
     """
     day = run_date_text(run_date)
     checked = _validated(spark, sources)
-    for s, df, key in checked:
-        write_snapshot(df, root, s.table, key, day)
+    _each(checked, lambda s, df, key: write_snapshot(df, root, s.table, key, day))
     return register_tables(spark, root, database,
                            hints={s.table: df.schema for s, df, _ in checked},
                            tables=[s.table for s, _, _ in checked])

@@ -26,47 +26,98 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None,
+              fan_out: int | None = None) -> DataFrame:
     """Every file below ``root`` (hidden names included), keys relative to ``root``.
 
     Files under any ``exclude`` folder, such as an output root inside the input tree, are
-    left out. The walk uses Arrow's native file-system listing where it supports the
-    scheme (local disk, HDFS, S3) and the Hadoop API otherwise; only names, sizes and
-    times are collected.
+    left out. The driver expands the top of the tree breadth-first until there are about
+    ``fan_out`` folders (default four per core), then Spark tasks walk those subtrees with
+    Arrow's native file-system listing, so file names stay on the executors. Where Arrow
+    does not support the scheme, the Hadoop API walks the tree from the driver.
     """
-    listed = _arrow_walk(root, exclude or [])
-    if listed is None:
-        listed = _hadoop_walk(spark, root, exclude or [])
-    return spark.createDataFrame(listed, LISTING_SCHEMA)
+    handle = _arrow_fs(root)
+    if handle is None:
+        return spark.createDataFrame(_hadoop_walk(spark, root, exclude or []), LISTING_SCHEMA)
+    filesystem, base = handle
+    skip = tuple(_arrow_path(e).rstrip("/") + "/" for e in (exclude or []))
+    want = fan_out or 4 * spark.sparkContext.defaultParallelism
+    files, frontier = _expand(filesystem, base, skip, want)
+    uri = root if "://" in root else None
+    listed = spark.createDataFrame(files, LISTING_SCHEMA)
+    if not frontier:
+        return listed
+    folders = spark.createDataFrame([(d,) for d in frontier], "folder string")
+    walked = folders.repartition(min(len(frontier), want)).mapInPandas(
+        _walker(uri, base, skip), schema=LISTING_SCHEMA)
+    return listed.unionByName(walked)
+
+
+def _arrow_path(path: str) -> str:
+    if "://" in path:
+        import pyarrow.fs as pafs
+        return pafs.FileSystem.from_uri(path)[1]
+    return os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
 
 
-def _arrow_walk(root: str, exclude: list[str]):
+def _arrow_fs(root: str):
     try:
         import pyarrow.fs as pafs
-    except ImportError:
-        return None
-    try:
         if "://" in root:
             filesystem, base = pafs.FileSystem.from_uri(root)
         else:
-            filesystem, base = pafs.LocalFileSystem(), os.path.abspath(
-                root[len("file:"):] if root.startswith("file:") else root)
-        skip = []
-        for e in exclude:
-            skip.append((pafs.FileSystem.from_uri(e)[1] if "://" in e else os.path.abspath(
-                e[len("file:"):] if e.startswith("file:") else e)).rstrip("/") + "/")
-        base = base.rstrip("/")
-        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True,
-                                                            allow_not_found=True))
+            filesystem, base = pafs.LocalFileSystem(), _arrow_path(root)
+        filesystem.get_file_info(base)
+        return filesystem, base.rstrip("/")
     except Exception:
         return None
-    rows = []
-    for info in infos:
-        if info.type != pafs.FileType.File or any(info.path.startswith(x) for x in skip):
-            continue
-        mtime = info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) if info.mtime else None
-        rows.append((info.path[len(base) + 1:], int(info.size or 0), mtime))
-    return rows
+
+
+def _row(info, base: str):
+    mtime = info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) if info.mtime else None
+    return (info.path[len(base) + 1:], int(info.size or 0), mtime)
+
+
+def _expand(filesystem, base: str, skip: tuple, want: int, max_depth: int = 4):
+    """Breadth-first listing of the top of the tree: files seen, folders left to walk."""
+    import pyarrow.fs as pafs
+
+    files, frontier = [], [base]
+    for _ in range(max_depth):
+        if len(frontier) >= want:
+            break
+        nxt = []
+        for folder in frontier:
+            for info in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+                if (info.path.rstrip("/") + "/").startswith(skip) and skip:
+                    continue
+                if info.type == pafs.FileType.Directory:
+                    nxt.append(info.path)
+                elif info.type == pafs.FileType.File:
+                    files.append(_row(info, base))
+        frontier = nxt
+        if not frontier:
+            break
+    return files, frontier
+
+
+def _walker(uri: str | None, base: str, skip: tuple):
+    def walk(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        filesystem = pafs.FileSystem.from_uri(uri)[0] if uri else pafs.LocalFileSystem()
+        for batch in batches:
+            rows = []
+            for folder in batch["folder"]:
+                for info in filesystem.get_file_info(
+                        pafs.FileSelector(folder, recursive=True, allow_not_found=True)):
+                    if info.type == pafs.FileType.File and not (skip and info.path.startswith(skip)):
+                        rows.append(_row(info, base))
+            if rows:
+                yield pd.DataFrame(rows, columns=["object_key", "size_bytes", "last_modified"])
+
+    return walk
 
 
 def _hadoop_walk(spark: SparkSession, root: str, exclude: list[str]):

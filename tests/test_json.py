@@ -151,3 +151,15 @@ def test_quarantined_files_are_set_aside(spark, tmp):
            convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", exclude=bad).collect()}
     assert res["bad"] == 1 and res["a"] == 3
     assert "_corrupt_record" not in read_folder_output(spark, f"{tmp}/out/bad").columns
+
+
+def test_folder_read_takes_names_literally_and_keeps_text_fields(spark, tmp):
+    from lakeward.sources.json_read import read_json_folder
+
+    _write_tree(f"{tmp}/in")
+    rows = read_json_folder(spark, f"{tmp}/in", "s p[1]").collect()
+    assert [r["id"] for r in rows] == [2] and rows[0]["source_path"].endswith("y.json")
+    a = read_json_folder(spark, f"{tmp}/in", "a", as_text=("id",))
+    assert dict(a.dtypes)["id"] == "string"
+    assert sorted(r["id"] for r in a.collect()) == ["1", "2", "3.5"]
+    assert len(read_json_folder(spark, f"{tmp}/in", "h").collect()) == 1

@@ -14,7 +14,6 @@ Every check runs before anything is deleted or written.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,9 +189,8 @@ def write_snapshot(
 ) -> str:
     """Write a full copy of ``df`` as the ``run_date`` snapshot of ``table``.
 
-    The day is written to a hidden staging folder next to it and swapped in afterwards, so a
-    run that stops part-way never leaves a partial day visible, and a rerun replaces exactly
-    that day. A source with its own column named like the snapshot column is refused, since
+    The day folder is written with Spark's static overwrite, so a rerun (also one after a
+    run that stopped part-way) replaces exactly that day and leaves the other days alone. A source with its own column named like the snapshot column is refused, since
     the folder value would shadow it when the table root is read; ``date_column`` names the
     snapshot column differently for such sources.
     """
@@ -206,12 +204,7 @@ def write_snapshot(
     day = snapshot_path(root, table, run_date, date_column)
     check_target(spark, df, day, allow_dated=True, key=name)
     check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column)
-    staging = f"{root.rstrip('/')}/{table}/_staging-{uuid.uuid4().hex[:12]}"
-    _write(df, staging, name, rebalance)
-    if fs.exists(spark, day):
-        fs.delete(spark, day)
-    if not fs.rename(spark, staging, day):
-        raise RuntimeError(f"could not move snapshot {staging} to {day}")
+    _write(df, day, name, rebalance)
     spark.catalog.refreshByPath(day)
     return day
 

@@ -75,7 +75,7 @@ def test_resume_rewrites_partial_output_only(spark, tmp):
     _write_tree(f"{tmp}/in")
     out = f"{tmp}/out"
     first = convert_json_tree(spark, f"{tmp}/in", out).collect()
-    os.remove(f"{out}/a/_CONVERTED")
+    os.remove(f"{out}/a/_SUCCESS")
     kept = os.path.getmtime([os.path.join(f"{out}/l", f) for f in os.listdir(f"{out}/l")
                              if f.endswith(".parquet")][0])
     resumed = convert_json_tree(spark, f"{tmp}/in", out, resume=True).collect()

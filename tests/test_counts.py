@@ -59,3 +59,20 @@ def test_report_comparison(spark):
            for r in compare_count_reports(prev, cur).collect()}
     assert got == {"a": (-1, "shrank"), "b": (1, "grew"), "c": (None, "gone"),
                    "d": (None, "new")}
+
+
+def test_resumed_count_equals_uninterrupted_run(spark, tmp):
+    from lakeward.operators.counts import REPORT_SCHEMA, count_all_tables_resumable, count_tables
+
+    _catalog(spark, tmp)
+    tables = [("cdb1", "t"), ("cdb1", "empty"), ("cdb1", "nulls"), ("cdb2", "t")]
+    progress = f"{tmp}/progress"
+    first = count_tables(spark, tables[:2])
+    first[1] = (first[1][0], first[1][1], None, "stopped before finishing")
+    spark.createDataFrame(first, REPORT_SCHEMA).write.parquet(f"{progress}/batch-000000")
+    resumed = count_all_tables_resumable(spark, progress, batch_size=1, tables=tables)
+    got = sorted((r["table_schema"], r["tableName"], r["count"], r["error"]) for r in resumed.collect())
+    assert got == [("cdb1", "empty", 0, None), ("cdb1", "nulls", 2, None),
+                   ("cdb1", "t", 3, None), ("cdb2", "t", 5, None)]
+    parts = sorted(p for p in os.listdir(progress) if p.startswith("batch-"))
+    assert len(parts) == 4

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import ROW_KEY, row_key
-from lakeward.session import read_table, shared_dir
+from lakeward.session import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -92,7 +92,6 @@ def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int
     furniture lines in it, null if none) and ``__row_key``. A null text has no words and is
     rejected; rows without a host count as one host; exact copies count as one document.
     """
-    shared_dir(docs.sparkSession)
     own = docs.select(
         "doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.xxhash64("text").alias("text_key"), row_key("doc_id", "text").alias(ROW_KEY))
@@ -109,16 +108,18 @@ def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int
     )
     # Exact copies collapse here: a row for each line of each different text of a host.
     lines = placed.groupBy("host", "text_key", "line").agg(
-        F.max("words").alias("words"), F.min("around").alias("around")).checkpoint()
+        F.max("words").alias("words"), F.min("around").alias("around"))
     furniture = furniture_lines(lines, max_docs_per_host, min_contexts)
     removed = lines.join(furniture, ["host", "line"]).groupBy("host", "text_key").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
 
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     depleted = F.col("removed_words").isNotNull() & ((left < min_words) | (left < min_share * F.col("n_words")))
+    # Rows are a few numbers each, so several shuffle partitions make one output file.
+    files = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
     return counts.join(removed, ["host", "text_key"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~depleted).alias("kept"), "removed_lines", ROW_KEY)
+        (~F.col("base_failed") & ~depleted).alias("kept"), "removed_lines", ROW_KEY).coalesce(files)
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:

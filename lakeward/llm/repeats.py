@@ -106,14 +106,6 @@ def refine(data: np.ndarray, length: int) -> np.ndarray:
         key = (bucket.astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64)
 
 
-def _repeated_strings(texts: pa.Array, runs: np.ndarray, length: int) -> np.ndarray:
-    """For the strings that start at 0 .. run - 1 of each context: does another equal it?"""
-    data, offsets = byte_view_binary(texts)
-    data = data[offsets[0]:offsets[-1]]
-    bucket = refine(data, length)[ranges(offsets[:-1] - offsets[0], runs)]
-    return np.bincount(bucket)[bucket] > 1
-
-
 def byte_view_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
@@ -131,15 +123,23 @@ def _runs_of(flags: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _refined_spans(length: int):
     """Spans of repeated strings among contexts that arrive sorted by q-gram."""
     def spans(table: pa.Table) -> pa.RecordBatch:
-        runs = table.column("run").to_numpy().astype(np.int64)
-        flags = _repeated_strings(table.column("context").combine_chunks(), runs, length)
+        # Equal contexts are refined once; all their strings repeat.
+        coded = table.column("context").combine_chunks().dictionary_encode()
+        code = coded.indices.to_numpy()
+        data, offsets = byte_view_binary(coded.dictionary)
+        runs = np.diff(offsets) - length + 1
         owner = np.repeat(np.arange(len(runs)), runs)
-        start = np.repeat(table.column("start").to_numpy().astype(np.int64), runs) + ranges(np.zeros_like(runs), runs)
-        first, last = _runs_of(flags, owner)
+        inner = ranges(np.zeros_like(runs), runs)
+        bucket = refine(data[offsets[0]:offsets[-1]], length)[offsets[owner] - offsets[0] + inner]
+        first, last = _runs_of((np.bincount(bucket)[bucket] > 1) | (np.bincount(code)[owner] > 1), owner)
+        # The spans of a context hold for every row that has it.
+        per_code = np.bincount(owner[first], minlength=len(runs))
+        row = np.repeat(np.arange(len(code)), per_code[code])
+        span = ranges((np.cumsum(per_code) - per_code)[code], per_code[code])
+        start = table.column("start").to_numpy()[row]
         return pa.RecordBatch.from_arrays([
-            pa.array(table.column("text_key").to_numpy()[owner[first]]),
-            pa.array(start[first].astype(np.int32)), pa.array((start[last] + length).astype(np.int32))],
-            ["text_key", "start", "stop"])
+            pa.array(table.column("text_key").to_numpy()[row]), pa.array((start + inner[first][span]).astype(np.int32)),
+            pa.array((start + inner[last][span] + length).astype(np.int32))], ["text_key", "start", "stop"])
 
     def run(batches):
         held, size = [], 0
@@ -234,6 +234,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
     again = (
         found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
         .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > hot_contexts).alias("hot"))
+        .checkpoint()  # the join below can then split a q-gram that very many texts have
     )
     marked = (
         found.drop("context").join(again, "gram").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward import fs
+from lakeward.operators.partitioning import check_target
 
 
 class TargetExists(FileExistsError):
@@ -17,11 +18,12 @@ def compact_to_parquet(df: DataFrame, path: str, files: int = 1,
 
     A round-robin repartition (not ``coalesce``) keeps the read of the input parallel; only
     the final write runs as ``files`` tasks. An existing target is refused unless
-    ``mode="overwrite"``.
+    ``mode="overwrite"``, and one that overlaps the source always is.
     """
     spark = df.sparkSession
     if mode != "overwrite" and fs.exists(spark, path):
         raise TargetExists(f"compaction target {path} already exists")
+    check_target(spark, df, path)
     df.repartition(files).write.mode("overwrite" if mode == "overwrite" else "errorifexists") \
         .parquet(path)
     return path

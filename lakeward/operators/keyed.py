@@ -124,28 +124,20 @@ def upsert_by_key(
 ) -> DataFrame:
     """Insert each incoming row, or replace the whole target row with the same key.
 
-    Without ``order`` the incoming keys must be non-null and unique, otherwise
+    Incoming keys must be non-null and, without ``order``, unique; otherwise
     :class:`UpsertRejected` is raised before anything is computed. With ``order`` the
-    incoming row with the greatest ``order`` values wins per key. Target and winners meet
-    in one keyed aggregation, so hot keys are collapsed map-side and there is one shuffle.
+    incoming row with the greatest ``order`` values wins per key. Target rows whose key does
+    not come in are left as they are, null and repeated keys included, and Spark can
+    broadcast a small input, so that the target isn't shuffled.
     """
-    cols = target.columns
     order = list(order or [])
+    bad = rows.where(F.col(key).isNull()).select(key)
     if not order:
-        bad = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(
-            F.col(key).isNull() | (F.col("n") > 1))
-        if bad.limit(1).count() > 0:
-            raise UpsertRejected(f"incoming rows have null or repeated {key!r} values")
-    ranks = [F.lit(None).cast(rows.schema[o].dataType).alias(f"_o{i}") for i, o in enumerate(order)]
-    t = target.select(
-        F.col(key).alias("_k"),
-        F.struct(F.lit(0).alias("_p"), *ranks, *[F.col(c) for c in cols]).alias("_v"),
-    )
-    r = rows.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"),
-        F.struct(F.lit(1).alias("_p"),
-                 *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                 *[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols]).alias("_v"),
-    )
-    merged = t.unionByName(r).groupBy("_k").agg(F.max("_v").alias("_v"))
-    return merged.select(*[F.col("_v")[c].alias(c) for c in cols])
+        bad = bad.union(rows.groupBy(key).count().where("count > 1").select(key))
+    if not bad.isEmpty():
+        raise UpsertRejected(f"incoming rows have null or repeated {key!r} values")
+    own = F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    winners = rows.groupBy(F.col(key).alias("_k")).agg(
+        F.max(F.struct(F.struct(F.lit(0), *order), own.alias("row"))).alias("best"))
+    winners = winners.select("best.row.*")
+    return target.join(winners.select(key), key, "left_anti").select(*target.columns).unionByName(winners)

@@ -14,6 +14,7 @@ Every check runs before anything is deleted or written.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +85,23 @@ def schema_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {_ddl_type(f.dataType)}" for f in schema.fields)
 
 
-def _source_files(df: DataFrame) -> list[str]:
+def _place(uri: str) -> str:
+    """A location without its scheme's empty authority, for comparison."""
+    return uri.replace(":///", ":/").rstrip("/")
+
+
+def source_roots(df: DataFrame) -> set[str]:
+    """Root folders of the files that ``df`` reads, partition folders left out."""
     try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+        files = df.inputFiles()
+    except Exception as exc:
+        raise PartitionSpecError(f"the location of the source can't be determined: {exc}") from exc
+    roots = set()
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        while "=" in folder.rsplit("/", 1)[-1]:
+            folder = folder.rsplit("/", 1)[0]
+        roots.add(_place(unquote(folder)))
+    return roots
 
 
 def check_target(spark: SparkSession, df: DataFrame, target: str,
@@ -99,11 +112,10 @@ def check_target(spark: SparkSession, df: DataFrame, target: str,
     overwrite above dated snapshots erases their history; both are refused up front.
     """
     qt = fs.qualify(spark, target).rstrip("/")
-    for f in _source_files(df):
-        qf = fs.qualify(spark, f)
-        parent = qf.rsplit("/", 1)[0]
-        if qf.startswith(qt + "/") or qt == parent or qt.startswith(parent + "/"):
-            raise PartitionSpecError(f"target {target} overlaps the source files ({qf})")
+    place = _place(qt)
+    for root in source_roots(df):
+        if f"{place}/".startswith(f"{root}/") or f"{root}/".startswith(f"{place}/"):
+            raise PartitionSpecError(f"target {target} overlaps the source folder ({root})")
     if not allow_dated and (key or "").lower() != SNAPSHOT_COLUMN:
         for e in fs.list_dir(spark, target):
             if e.is_dir and e.name.startswith(SNAPSHOT_COLUMN + "="):
@@ -176,12 +188,28 @@ def check_compatible(spark: SparkSession, df: DataFrame, table_root: str, table:
     before = {f.name.lower(): f.dataType for f in old.fields if f.name.lower() != key.lower()}
     for f in df.schema.fields:
         prev = before.get(f.name.lower())
-        if prev is not None and prev != f.dataType:
+        # Compared as text, which leaves out whether values may be null.
+        if prev is not None and prev.simpleString() != f.dataType.simpleString():
             raise PartitionSpecError(
                 f"snapshot of {table} changes column {f.name!r} from "
                 f"{prev.simpleString()} to {f.dataType.simpleString()}")
 
 
+def check_snapshot(df: DataFrame, root: str, table: str, key: str,
+                   run_date: dt.date | str | None = None, date_column: str = SNAPSHOT_COLUMN) -> str:
+    """Every check that can refuse a snapshot; returns the partition key's exact name."""
+    spark = df.sparkSession
+    name = validate_partition_key(df, key)
+    if any(c.lower() == date_column.lower() for c in df.columns):
+        raise PartitionSpecError(
+            f"source of {table} has its own {date_column!r} column, "
+            "which the snapshot folder would shadow; pass another date_column"
+        )
+    check_target(spark, df, snapshot_path(root, table, run_date, date_column), allow_dated=True, key=name)
+    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column)
+    return name
+
+
 def write_snapshot(
     df: DataFrame, root: str, table: str, key: str,
     run_date: dt.date | str | None = None, rebalance: bool = True,
@@ -195,15 +223,8 @@ def write_snapshot(
     snapshot column differently for such sources.
     """
     spark = df.sparkSession
-    name = validate_partition_key(df, key)
-    if any(c.lower() == date_column.lower() for c in df.columns):
-        raise PartitionSpecError(
-            f"source of {table} has its own {date_column!r} column, "
-            "which the snapshot folder would shadow; pass another date_column"
-        )
     day = snapshot_path(root, table, run_date, date_column)
-    check_target(spark, df, day, allow_dated=True, key=name)
-    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column)
+    name = check_snapshot(df, root, table, key, run_date, date_column)
     _write(df, day, name, rebalance)
     spark.catalog.refreshByPath(day)
     return day

@@ -29,7 +29,7 @@ def apply_puts(target: DataFrame, puts: DataFrame, out_path: str, quarantine_pat
     """
     (puts.where(F.col("product_id").isNull())
      .write.mode("errorifexists").parquet(quarantine_path))
-    incoming = puts.select(*PRODUCT_COLUMNS, "put_id", "put_ts")
+    incoming = puts.where(F.col("product_id").isNotNull()).select(*PRODUCT_COLUMNS, "put_id", "put_ts")
     merged = upsert_by_key(target, incoming, "product_id", order=["put_ts", "put_id"])
     merged.write.mode("errorifexists").parquet(out_path)
     return out_path

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lakeward import fs
 from lakeward.operators.partitioning import (
-    PartitionSpecError, publish_partitioned, run_date_text, snapshot_path,
+    PartitionSpecError, check_snapshot, check_target, publish_partitioned, run_date_text, snapshot_path,
     validate_partition_key, write_partitioned, write_snapshot,
 )
 from lakeward.plans.register import register_dataset
@@ -69,12 +69,13 @@ def target_of(base: str, spec: Spec) -> str:
     return f"{base.rstrip('/')}/{spec.target_bucket}/{spec.table_name}"
 
 
-def validate_specs(spark: SparkSession, specs: list[Spec], base: str) -> list[Spec]:
+def validate_specs(spark: SparkSession, specs: list[Spec], base: str,
+                   run_date: dt.date | str | None = None) -> list[Spec]:
     """Mark each spec skipped, rejected or ready. Nothing is written here.
 
     Rejected: a missing table (exact name), a missing key (case-insensitive), a list key,
     a key that leaves no other column, a null target, an unknown layout, and every spec
-    sharing its target with another remaining spec.
+    sharing its target with another remaining spec, or whose target refuses the write.
     """
     for s in specs:
         if not s.enabled:
@@ -101,6 +102,16 @@ def validate_specs(spark: SparkSession, specs: list[Spec], base: str) -> list[Sp
         if len(group) > 1:
             for s in group:
                 s.status, s.reason = "rejected", f"target {target} shared by several specs"
+    for s in specs:
+        if s.status == "ready":
+            df, target = spark.table(qualified(s.database_name, s.table_name)), target_of(base, s)
+            try:
+                if s.layout == "overwrite":
+                    check_target(spark, df, target, allow_dated=False, key=s.key)
+                else:
+                    check_snapshot(df, target.rsplit("/", 1)[0], s.table_name, s.key, run_date)
+            except PartitionSpecError as exc:
+                s.status, s.reason = "rejected", str(exc)
     return specs
 
 
@@ -120,7 +131,7 @@ def run_specs(spark: SparkSession, specs: list[Spec], base: str,
     bucket; a publish creates ``<table>_ctas_partitioned`` in the source's database.
     """
     day = run_date_text(run_date)
-    validate_specs(spark, specs, base)
+    validate_specs(spark, specs, base, day)
     for s in sorted((s for s in specs if s.status == "ready"),
                     key=lambda s: (s.run_order, s.spec_id)):
         source = spark.table(qualified(s.database_name, s.table_name))

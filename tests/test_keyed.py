@@ -70,3 +70,9 @@ def test_ordered_winner_ignores_arrival_order(spark):
                                  "k bigint, v string, seq bigint")
     got = {r["k"]: r["v"] for r in upsert_by_key(target, puts, "k", order=["seq"]).collect()}
     assert got == {1: "newest", 2: "x"}
+
+
+def test_upsert_leaves_other_target_rows_alone(spark):
+    target = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e")], "k int, v string")
+    merged = upsert_by_key(target, spark.createDataFrame([(2, "new"), (3, "more")], "k int, v string"), "k")
+    assert sorted(map(tuple, merged.collect()), key=str) == [(1, "c"), (1, "d"), (2, "new"), (3, "more"), (None, "a"), (None, "b")]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakeward.operators.compact import compact_to_parquet
 from lakeward.operators.partitioning import (
     PUBLISHED_SUFFIX, PartitionSpecError, partition_folder_name, partition_key_last,
     publish_partitioned, write_partitioned, write_snapshot,
@@ -147,3 +148,22 @@ def test_registration_merges_days_and_names_table_on_conflicts(spark, tmp):
     bad.write.parquet(f"{tmp}/t/date=2024-01-04/k=z")
     with pytest.raises(RegistrationError, match="t"):
         register_dataset(spark, f"{tmp}/t", "regtest", "t")
+
+
+def test_overlap_is_seen_in_odd_paths_and_inside_the_source(spark, tmp):
+    source = f"{tmp}/my table"
+    write_partitioned(spark.range(10).withColumn("k", F.col("id") % 2), source, "k")
+    df = spark.read.parquet(source)
+    for target in (source, f"{source}/inner", f"{source}/k=1/inner", tmp):
+        with pytest.raises(PartitionSpecError):
+            write_partitioned(df, target, "k")
+    with pytest.raises(PartitionSpecError):
+        compact_to_parquet(df, source, mode="overwrite")
+    assert df.count() == 10
+
+
+def test_second_day_may_differ_in_nullability_only(spark, tmp):
+    df = spark.range(4).select("id", F.array(F.lit("x")).alias("tags"), (F.col("id") % 2).alias("k"))
+    for day in ("2024-01-01", "2024-01-02"):
+        write_snapshot(df, tmp, "t", "k", day)
+    assert spark.read.parquet(f"{tmp}/t").count() == 8

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import ROW_KEY, row_key
-from lakeward.session import read_table
+from lakeward.session import read_table, shared_dir
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -97,6 +97,9 @@ def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int
         F.xxhash64("text").alias("text_key"), row_key("doc_id", "text").alias(ROW_KEY))
     counts = with_text_counts(own).drop("text").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    # A filter on the verdict would otherwise be pushed below and repeat the counting inside itself.
+    shared_dir(docs.sparkSession)
+    counts = counts.checkpoint()
 
     line = lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"))
     beside = lambda i: F.xxhash64(F.get("lines", i - 1)["line"], F.get("lines", i + 1)["line"])

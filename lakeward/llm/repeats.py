@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward import fs
 from lakeward.llm.batches import ROW_KEY, byte_view, ranges, row_key, row_slices
 from lakeward.llm.rolling import RollingHash, mixed
-from lakeward.session import read_table, shared_dir
+from lakeward.session import read_table, shared_dir, work_dir
 
 LENGTH = 200
 QGRAM = 24
@@ -249,11 +250,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
 
     # Strings around an anchor with differing contexts are compared; one copy of a text will do.
     keepers = marked.where(F.size("marks") > 0).join(copies, "text_key").select(F.col("keeper").alias(ROW_KEY), "marks")
-    contexts = (
+    folder = work_dir(docs.sparkSession, "contexts")
+    (
         texts.join(keepers, ROW_KEY).select("text_key", "text", "marks")
         .mapInArrow(_contexts(length), "gram long, hot boolean, text_key long, start int, run int, context binary")
-        .checkpoint()
+        .write.parquet(folder)
     )
+    contexts = docs.sparkSession.read.parquet(folder)
     refined = (
         contexts.where("not hot").repartition("gram").sortWithinPartitions("gram")
         .mapInArrow(_refined_spans(length), "text_key long, start int, stop int")
@@ -263,7 +266,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
     counted = single.join(often, "string").select("text_key", "start", (F.col("start") + length).alias("stop"))
     whole = copies.where("copies > 1").select("text_key", F.lit((1 << 31) - 1).cast("long").alias("span"))
     parts = equal.union(refined.union(counted).select("text_key", span(F.col("start"), F.col("stop")))).union(whole)
-    return parts.groupBy("text_key").agg(F.collect_set("span").alias("spans"))
+    spans = parts.groupBy("text_key").agg(F.collect_set("span").alias("spans")).checkpoint()
+    fs.delete(docs.sparkSession, folder)
+    return spans
 
 
 def _merged(spans: np.ndarray, size: int) -> list[tuple[int, int]]:

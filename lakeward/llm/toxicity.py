@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import byte_view, ranges, row_slices
-from lakeward.llm.rolling import RollingHash
+from lakeward.llm.rolling import RollingHash, mixed
 from lakeward.session import read_table
 
 WINDOW, STRIDE = 64, 48
@@ -25,7 +25,7 @@ TRIGRAMS = 1 << 13
 #: A word needs this many training texts to get an embedding of its own.
 MIN_TEXTS = 4
 #: Training texts of each class, about.
-TEXTS_PER_CLASS = 1500
+TEXTS_PER_CLASS = 1200
 THRESHOLD = 0.7
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -56,6 +56,22 @@ class Words:
         kept = inside[:-1]
         self.trigrams = (((before << 16 | letters << 8 | after) * np.uint32(2654435761)) >> np.uint32(19))[kept]
         self.letters = stops - self.starts
+        # A word that is repeated on the spot counts once.
+        once = np.concatenate(([True], self.hashes[1:] != self.hashes[:-1]))[:len(self.hashes)]
+        once[self.offsets[:-1][np.diff(self.offsets) > 0]] = True
+        self.trigrams = self.trigrams[np.repeat(once, self.letters)]
+        self.offsets = np.concatenate(([0], np.cumsum(once)))[self.offsets]
+        self.starts, self.hashes, self.letters = self.starts[once], self.hashes[once], self.letters[once]
+
+    @classmethod
+    def of_many(cls, data: np.ndarray, bounds: np.ndarray) -> Words:
+        """The same for many texts, read slice by slice to hold less at a time."""
+        parts = [cls(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]) for a, b in row_slices(bounds)]
+        whole = object.__new__(cls)
+        for name in ("starts", "hashes", "trigrams", "letters"):
+            setattr(whole, name, np.concatenate([getattr(p, name) for p in parts]))
+        whole.offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(p.offsets) for p in parts]))))
+        return whole
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,9 +95,14 @@ class ToxicityNetwork:
         """Vocabulary numbers and input vectors of all words."""
         at = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
         number = np.where(self.vocabulary[at] == words.hashes, at + 1, 0)
-        opens = np.cumsum(words.letters) - words.letters
-        letters = np.add.reduceat(self.p["trigram"][words.trigrams], opens, axis=0)
-        return number, np.concatenate((self.p["word"][number], letters), axis=1)
+        opens = np.concatenate(([0], np.cumsum(words.letters)))
+        vectors = np.empty((len(number), 2 * WIDTH), np.float32)
+        vectors[:, :WIDTH] = self.p["word"][number]
+        for a in range(0, len(number), 50_000):
+            own = opens[a:a + 50_001]
+            letters = self.p["trigram"][words.trigrams[own[0]:own[-1]]]
+            vectors[a:a + 50_000, WIDTH:] = np.add.reduceat(letters, own[:-1] - own[0], axis=0)
+        return number, vectors
 
     def _run(self, x: np.ndarray, mask: np.ndarray, keep: bool = False):
         """States of both directions (2, steps, windows, hidden) for projected inputs of that shape."""
@@ -146,8 +167,8 @@ class ToxicityNetwork:
         vectors, out = self.embed(words)[1], np.empty(len(starts), np.float32)
         vectors = np.concatenate((vectors, np.zeros((1, 2 * WIDTH), np.float32)))
         order = np.argsort(sizes, kind="stable")  # short windows need fewer steps
-        for a in range(0, len(order), 2048):
-            own = order[a:a + 2048]
+        for a in range(0, len(order), 1024):
+            own = order[a:a + 1024]
             steps = np.arange(int(sizes[own].max()))[:, None]
             mask = steps < sizes[own]
             out[own] = self.forward(vectors[np.where(mask, starts[own] + steps, -1)], mask.astype(np.float32))[0]
@@ -174,16 +195,16 @@ def text_windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _vocabulary(words: Words) -> np.ndarray:
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    pairs = np.unique(np.stack((words.hashes, text.astype(np.uint64))), axis=1)[0]
-    seen, count = np.unique(pairs, return_counts=True)
+    once = np.unique(mixed(words.hashes + mixed(text.astype(np.uint64))), return_index=True)[1]
+    seen, count = np.unique(words.hashes[once], return_counts=True)
     return seen[count >= MIN_TEXTS] if (count >= MIN_TEXTS).any() else seen[:1]
 
 
-def train_network(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01) -> ToxicityNetwork:
+def train_network(texts: list[str], labels: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.01) -> ToxicityNetwork:
     """Fit the network to texts labelled 1 (toxic) or 0 with Adam."""
     encoded = [t.encode() for t in texts] or [b"-"]
     labels = labels if len(texts) else np.zeros(1)
-    words = Words(np.frombuffer(b"".join(encoded), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in encoded]))))
+    words = Words.of_many(np.frombuffer(b"".join(encoded), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in encoded]))))
     network, rng = ToxicityNetwork(_vocabulary(words)), np.random.default_rng(5)
     text, starts, sizes = text_windows(words.offsets)
     if not len(text):

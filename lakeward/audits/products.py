@@ -7,11 +7,14 @@ ids before the shuffle; nothing is grouped into a single task.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.ordered import previous_value
-from lakeward.session import read_table
+from lakeward.operators.keyed import PRODUCT_COLUMNS, UpsertRejected, generate_products, upsert_by_key
+from lakeward.session import read_table, work_dir
 
 
 def dedup_puts(puts: DataFrame) -> DataFrame:
@@ -153,8 +156,15 @@ def product_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_key_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys of the incoming puts that would make a keyed upsert ambiguous."""
-    return key_violations(read_table(spark, tables_dir, "product_puts"), "product_id")
+    """Load the puts into the generated product table; the keys for which that is refused.
+
+    The merged table is written only if no key is null or repeated.
+    """
+    puts = dedup_puts(read_table(spark, tables_dir, "product_puts"))
+    with suppress(UpsertRejected):
+        merged = upsert_by_key(generate_products(spark), puts.select(*PRODUCT_COLUMNS), "product_id")
+        merged.write.parquet(work_dir(spark, "products"))
+    return key_violations(puts, "product_id")
 
 
 def approx_hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--overwrite", action="store_true")
     j.add_argument("--resume", action="store_true")
     j.add_argument("--parallelism", type=int, default=8)
+    j.add_argument("--files", action="append", default=[], metavar="FOLDER=N",
+                   help="write N Parquet files for this folder instead of one")
+    j.add_argument("--quarantine", help="Parquet list of files to set aside (object_key or path)")
 
     s = sub.add_parser("run-specs", help="run a table of partitioning specs")
     s.add_argument("specs", help="Parquet path of the spec table")
@@ -79,7 +82,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "convert-json":
         from lakeward.plans.json_tree import convert_json_tree
 
-        result = convert_json_tree(spark, args.input, args.output,
+        sizes = {folder: int(n) for folder, _, n in (f.rpartition("=") for f in args.files)}
+        result = convert_json_tree(spark, args.input, args.output, files_per_folder=sizes,
+                                   exclude=spark.read.parquet(args.quarantine) if args.quarantine else None,
                                    mode="overwrite" if args.overwrite else "errorifexists",
                                    resume=args.resume, parallelism=args.parallelism).cache()
         result.show(truncate=False)

@@ -108,20 +108,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    p = _path(spark, path)
-    fs = _fs(spark, p)
-    length = int(fs.getFileStatus(p).getLen())
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        buf = jvm.java.io.ByteArrayOutputStream()
-        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, buf, max(length, 1), False)
-        return bytes(buf.toByteArray()).decode("utf-8")
-    finally:
-        stream.close()
-
-
 def data_files(spark: SparkSession, root: str) -> list[FileEntry]:
     """Visible data files below ``root``: names not starting with ``_`` or ``.``."""
     out = []

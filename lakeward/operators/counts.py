@@ -42,8 +42,7 @@ def _count_one(spark: SparkSession, database: str, table: str) -> tuple:
         n = spark.table(qualified(database, table)).count()
         return (database, table, int(n), None)
     except Exception as exc:  # a broken table is reported, the run goes on
-        msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return (database, table, None, f"{type(exc).__name__}: {msg}"[:2000])
+        return (database, table, None, f"{type(exc).__name__}: {str(exc).strip()}")
 
 
 def count_tables(
@@ -86,7 +85,7 @@ def write_count_report(report: DataFrame, path: str, mode: str = "errorifexists"
     return path
 
 
-def read_count_report(spark: SparkSession, path: str, with_schema: bool = False) -> DataFrame:
+def read_count_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report written by :func:`write_count_report`, counts parsed as integers."""
     df = spark.read.option("header", True).csv(path)
     cols = [F.col(c) for c in df.columns]

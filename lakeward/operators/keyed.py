@@ -4,9 +4,9 @@ store, send them in batches, and apply keyed puts to a lake table."""
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable, Iterable
 
+import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,39 +69,41 @@ def encode_items(df: DataFrame, key: str, attributes: Iterable[str]) -> DataFram
 
 
 class JsonLinesItemWriter:
-    """Item writer that stores each task's items as one JSON-lines file in a folder.
+    """Item writer that stores each shard's items as one JSON-lines file in a folder.
 
-    The file is named after the partition, so a retried task replaces its own file and a
-    repeated load leaves the same set of items: the writer is idempotent.
+    ``folder`` is an absolute path or a URI of storage that every machine can reach and Arrow
+    can open. A file is named after its shard, so a retried task replaces its own file.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def __call__(self, partition_id: int) -> Callable[[list[str]], None]:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"items-{partition_id:05d}.jsonl")
-        handle = open(path, "w", encoding="utf-8")
+    def __call__(self, shard: int) -> Callable[[list[str] | None], None]:
+        filesystem, base = pafs.FileSystem.from_uri(self.folder)
+        filesystem.create_dir(base, recursive=True)
+        out = filesystem.open_output_stream(f"{base}/items-{shard:05d}.jsonl")
 
-        def send(batch: list[str]) -> None:
+        def send(batch: list[str] | None) -> None:
             if batch is None:
-                handle.close()
-                return
-            handle.write("".join(item + "\n" for item in batch))
+                out.close()
+            else:
+                out.write("".join(item + "\n" for item in batch).encode("utf-8"))
 
         return send
 
 
-def write_items(items: DataFrame, open_writer: Callable[[int], Callable], batch_size: int = 500):
-    """Send the ``item`` column of ``items`` to a key-value store in batches, per task.
+def write_items(items: DataFrame, open_writer: Callable[[int], Callable], batch_size: int = 500,
+                shards: int = 32):
+    """Send the ``item`` column of ``items`` to a key-value store in batches, per shard.
 
-    ``open_writer(partition_id)`` returns a ``send(batch)`` function; ``send(None)`` closes
-    it. Writers must be idempotent because Spark retries failed tasks.
+    ``open_writer(shard)`` returns a ``send(batch)`` function; ``send(None)`` closes it.
+    Writers must be idempotent because Spark retries failed tasks. An item's text decides its
+    shard, so loading the same items again sends each to the same shard, however many tasks
+    computed them.
     """
 
     def run(rows):
-        ctx = TaskContext.get()
-        send = open_writer(ctx.partitionId() if ctx else 0)
+        send = open_writer(TaskContext.get().partitionId())
         batch: list[str] = []
         for row in rows:
             batch.append(row["item"])
@@ -112,7 +114,7 @@ def write_items(items: DataFrame, open_writer: Callable[[int], Callable], batch_
             send(batch)
         send(None)
 
-    items.select("item").foreachPartition(run)
+    items.select("item").repartition(shards, "item").foreachPartition(run)
 
 
 class UpsertRejected(ValueError):

@@ -93,7 +93,7 @@ def register_dataset(
     partitions = 0
     if part_cols:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        partitions = len(spark.sql(f"SHOW PARTITIONS {name}").collect())
+        partitions = spark.sql(f"SHOW PARTITIONS {name}").count()
     spark.catalog.refreshTable(name)
     return table, part_cols, partitions
 

@@ -63,8 +63,7 @@ def export_part_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = read_table(spark, tables_dir, "part")
     items = encode_items(part, "p_partkey", ["p_partkey", "p_brand"])
     folder = work_dir(spark, "part_items")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    write_items(items, JsonLinesItemWriter(local), batch_size=500)
+    write_items(items, JsonLinesItemWriter(folder))
     return spark.read.text(folder).select(F.col("value").alias("item"))
 
 

@@ -90,12 +90,3 @@ CATALOG_LISTING_SCHEMA = T.StructType([
 def catalog_table_listing(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:
     """The catalog as a relation: one row per table or permanent view."""
     return spark.createDataFrame(catalog_entries(spark, databases), CATALOG_LISTING_SCHEMA)
-
-
-def table_location(spark: SparkSession, database: str, table: str) -> str | None:
-    """Storage location of a table, or None for views and tables without one."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None

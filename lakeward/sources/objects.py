@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,31 +26,30 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None,
-              fan_out: int | None = None) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None) -> DataFrame:
     """Every file below ``root`` (hidden names included), keys relative to ``root``.
 
     Files under any ``exclude`` folder, such as an output root inside the input tree, are
-    left out. The driver expands the top of the tree breadth-first until there are about
-    ``fan_out`` folders (default four per core), then Spark tasks walk those subtrees with
-    Arrow's native file-system listing, so file names stay on the executors. Where Arrow
-    does not support the scheme, the Hadoop API walks the tree from the driver.
+    left out. Spark tasks list the tree level by level through Arrow's file systems, so the
+    driver holds folder names and never file names. Where Arrow does not support the scheme,
+    the Hadoop API walks the tree from the driver.
     """
-    handle = _arrow_fs(root)
-    if handle is None:
+    base = _arrow_base(root)
+    if base is None:
         return spark.createDataFrame(_hadoop_walk(spark, root, exclude or []), LISTING_SCHEMA)
-    filesystem, base = handle
-    skip = tuple(_arrow_path(e).rstrip("/") + "/" for e in (exclude or []))
-    want = fan_out or 4 * spark.sparkContext.defaultParallelism
-    files, frontier = _expand(filesystem, base, skip, want)
     uri = root if "://" in root else None
-    listed = spark.createDataFrame(files, LISTING_SCHEMA)
-    if not frontier:
-        return listed
-    folders = spark.createDataFrame([(d,) for d in frontier], "folder string")
-    walked = folders.repartition(min(len(frontier), want)).mapInPandas(
-        _walker(uri, base, skip), schema=LISTING_SCHEMA)
-    return listed.unionByName(walked)
+    skip = tuple(_arrow_path(e).rstrip("/") + "/" for e in (exclude or []))
+    level, folders = [base], []
+    while level:
+        folders += level
+        below = _spread(spark, level).mapInPandas(_lister(uri, base, skip, folders=True), "folder string")
+        level = [r["folder"] for r in below.collect()]
+    return _spread(spark, folders).mapInPandas(_lister(uri, base, skip, folders=False), LISTING_SCHEMA)
+
+
+def _spread(spark: SparkSession, folders: list[str]) -> DataFrame:
+    tasks = min(len(folders), 4 * spark.sparkContext.defaultParallelism)
+    return spark.createDataFrame([(f,) for f in folders], "folder string").repartition(tasks)
 
 
 def _arrow_path(path: str) -> str:
@@ -60,16 +59,18 @@ def _arrow_path(path: str) -> str:
     return os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
 
 
-def _arrow_fs(root: str):
+def _arrow_base(root: str) -> str | None:
+    """Path of ``root`` within its Arrow file system, or None where Arrow cannot open it."""
+    import pyarrow.fs as pafs
+
     try:
-        import pyarrow.fs as pafs
         if "://" in root:
             filesystem, base = pafs.FileSystem.from_uri(root)
         else:
             filesystem, base = pafs.LocalFileSystem(), _arrow_path(root)
         filesystem.get_file_info(base)
-        return filesystem, base.rstrip("/")
-    except Exception:
+        return base.rstrip("/")
+    except (pa.ArrowException, OSError):
         return None
 
 
@@ -78,46 +79,23 @@ def _row(info, base: str):
     return (info.path[len(base) + 1:], int(info.size or 0), mtime)
 
 
-def _expand(filesystem, base: str, skip: tuple, want: int, max_depth: int = 4):
-    """Breadth-first listing of the top of the tree: files seen, folders left to walk."""
-    import pyarrow.fs as pafs
-
-    files, frontier = [], [base]
-    for _ in range(max_depth):
-        if len(frontier) >= want:
-            break
-        nxt = []
-        for folder in frontier:
-            for info in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
-                if (info.path.rstrip("/") + "/").startswith(skip) and skip:
-                    continue
-                if info.type == pafs.FileType.Directory:
-                    nxt.append(info.path)
-                elif info.type == pafs.FileType.File:
-                    files.append(_row(info, base))
-        frontier = nxt
-        if not frontier:
-            break
-    return files, frontier
-
-
-def _walker(uri: str | None, base: str, skip: tuple):
-    def walk(batches):
+def _lister(uri: str | None, base: str, skip: tuple, folders: bool):
+    """Task function listing what is directly in each folder: its subfolders or its files."""
+    def run(batches):
         import pandas as pd
         import pyarrow.fs as pafs
 
         filesystem = pafs.FileSystem.from_uri(uri)[0] if uri else pafs.LocalFileSystem()
+        kind = pafs.FileType.Directory if folders else pafs.FileType.File
+        columns = ["folder"] if folders else LISTING_SCHEMA.names
         for batch in batches:
-            rows = []
             for folder in batch["folder"]:
-                for info in filesystem.get_file_info(
-                        pafs.FileSelector(folder, recursive=True, allow_not_found=True)):
-                    if info.type == pafs.FileType.File and not (skip and info.path.startswith(skip)):
-                        rows.append(_row(info, base))
-            if rows:
-                yield pd.DataFrame(rows, columns=["object_key", "size_bytes", "last_modified"])
+                entries = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+                found = [e for e in entries if e.type == kind and not f"{e.path}/".startswith(skip)]
+                if found:
+                    yield pd.DataFrame([(e.path,) if folders else _row(e, base) for e in found], columns=columns)
 
-    return walk
+    return run
 
 
 def _hadoop_walk(spark: SparkSession, root: str, exclude: list[str]):
@@ -127,7 +105,7 @@ def _hadoop_walk(spark: SparkSession, root: str, exclude: list[str]):
     for f in fs.walk_files(spark, root):
         if any(f.path.startswith(s) for s in skip):
             continue
-        key = unquote(f.path[len(base):])
+        key = f.path[len(base):]
         ts = dt.datetime.fromtimestamp(f.modified_ms / 1000, dt.timezone.utc).replace(tzinfo=None)
         rows.append((key, f.length, ts))
     return rows
@@ -149,14 +127,9 @@ def discover_json_folders(objects: DataFrame) -> DataFrame:
 
 
 def conversion_candidates(objects: DataFrame) -> DataFrame:
-    """Objects a folder conversion reads: ``.json`` names, not hidden, in a discovered
-    folder, with a body. Adds ``folder`` and ``name``."""
-    named = with_names(objects)
-    folders = discover_json_folders(objects)
-    return (
-        named.where(is_json_file(F.col("name")) & F.col("body").isNotNull())
-        .join(folders, "folder", "left_semi")
-    )
+    """Objects a folder conversion reads: ``.json`` names, not hidden, with a body. Adds
+    ``folder`` and ``name``. Such a name contains ``json``, so its folder is a discovered one."""
+    return with_names(objects).where(is_json_file(F.col("name")) & F.col("body").isNotNull())
 
 
 def escape_glob(path: str) -> str:
@@ -168,7 +141,3 @@ def escape_glob(path: str) -> str:
         else:
             out.append(ch)
     return "".join(out)
-
-
-def object_path(root: str, key: str) -> str:
-    return f"{root.rstrip('/')}/{key}"

@@ -1,9 +1,11 @@
 """JSON folder discovery, reading and conversion on a small edge-case tree."""
 
+import glob
 import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeward.functions.json_shape import shape_of
 from lakeward.plans.json_tree import convert_json_tree, read_folder_output, waves
@@ -75,13 +77,19 @@ def test_resume_rewrites_partial_output_only(spark, tmp):
     _write_tree(f"{tmp}/in")
     out = f"{tmp}/out"
     first = convert_json_tree(spark, f"{tmp}/in", out).collect()
-    os.remove(f"{out}/a/_SUCCESS")
-    kept = os.path.getmtime([os.path.join(f"{out}/l", f) for f in os.listdir(f"{out}/l")
-                             if f.endswith(".parquet")][0])
+    for stopped in ("a", "."):
+        os.remove(f"{out}/{stopped}/_SUCCESS")
+
+    def files():
+        return {(f, os.path.getmtime(f)) for folder in ("a", "a/sub", "l", ".")
+                for f in glob.glob(f"{out}/{folder}/*.parquet")}
+
+    before = files()
     resumed = convert_json_tree(spark, f"{tmp}/in", out, resume=True).collect()
-    assert sorted(first) == sorted(resumed)
-    l_file = [os.path.join(f"{out}/l", f) for f in os.listdir(f"{out}/l") if f.endswith(".parquet")][0]
-    assert os.path.getmtime(l_file) == kept
+    assert [r[:2] for r in sorted(first)] == [r[:2] for r in sorted(resumed)]
+    kept = {f for f, _ in before & files()}
+    assert len(before) == len(files()) == 4
+    assert {os.path.relpath(os.path.dirname(f), out) for f in kept} == {"a/sub", "l"}
 
 
 def test_read_keeps_source_file(spark, tmp):
@@ -151,6 +159,32 @@ def test_quarantined_files_are_set_aside(spark, tmp):
            convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", exclude=bad).collect()}
     assert res["bad"] == 1 and res["a"] == 3
     assert "_corrupt_record" not in read_folder_output(spark, f"{tmp}/out/bad").columns
+    keys = spark.createDataFrame([("bad/1.json",), ("s p[1]/y.json",)], "object_key string")
+    res = {r["folder"]: r["rows"] for r in
+           convert_json_tree(spark, f"{tmp}/in", f"{tmp}/by_key", exclude=keys).collect()}
+    assert res["bad"] == 1 and res["a"] == 3 and res["s p[1]"] is None
+
+
+def test_listing_keeps_odd_names_and_leaves_out_the_excluded_folder(spark, tmp):
+    _write_tree(f"{tmp}/in")
+    for key in ("a/b/c/d/e/f/deep%20er+1.json", "_out/x.json"):
+        os.makedirs(os.path.dirname(f"{tmp}/in/{key}"))
+        open(f"{tmp}/in/{key}", "w").close()
+    keys = {r["object_key"] for r in list_tree(spark, f"{tmp}/in", exclude=[f"{tmp}/in/_out"]).collect()}
+    assert keys == set(TREE) | {"a/b/c/d/e/f/deep%20er+1.json"}
+
+
+def test_a_sample_shows_every_folder_that_has_records(spark):
+    from lakeward.audits.objects import folder_schemas
+
+    objects = spark.createDataFrame(
+        [(k, len(v.encode()), v) for k, v in TREE.items()] + [("odd/1.json", 14, '{"user-id": 1}')],
+        "object_key string, size_bytes bigint, body string")
+    full = {r["folder"]: r for r in folder_schemas(spark, objects).collect()}
+    few = {r["folder"]: r for r in folder_schemas(spark, objects, share=0.0001).collect()}
+    assert {f for f, r in full.items() if r["schema"] not in ("struct<>", "struct<_corrupt_record:string>")} == set(few)
+    assert all(r["files"] == 1 and r["fields"] for r in few.values())
+    assert T.StructType.fromJson(json.loads(few["odd"]["schema_json"])).names == ["user-id"]
 
 
 def test_folder_read_takes_names_literally_and_keeps_text_fields(spark, tmp):

@@ -38,10 +38,10 @@ def test_other_types_are_rejected(spark):
 def test_writer_is_idempotent(spark, tmp):
     items = encode_items(generate_products(spark, 100, 400), "product_id",
                          ["product_id", "name"])
-    for _ in range(2):
-        write_items(items, JsonLinesItemWriter(tmp), batch_size=50)
-    lines = spark.read.text(tmp).collect()
-    assert len(lines) == 300
+    for tasks in (4, 2):
+        write_items(items.repartition(tasks), JsonLinesItemWriter(f"{tmp}/all items"), batch_size=50)
+    lines = spark.read.text(f"{tmp}/all items").collect()
+    assert sorted(r["value"] for r in lines) == sorted(r["item"] for r in items.collect())
 
 
 def test_keyed_load(spark):

@@ -252,12 +252,17 @@ def _pick(words: Words, opens: np.ndarray, chosen: np.ndarray) -> Words:
     return part
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityNetwork:
-    """Train on a bounded, hash-chosen sample of each class of ``labelled`` (text, toxic)."""
-    known = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityNetwork:
+    """Train on about ``texts_per_class`` texts of each class of ``labels`` (doc_id, toxic).
+
+    A hash of doc_id draws the labels first, so that only drawn texts leave the scan of ``docs``.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = known.groupBy("toxic").agg((F.lit(texts_per_class) / F.count(F.lit(1)) * (1 << 20)).alias("share"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share")
-    rows = known.join(F.broadcast(share), "toxic").where(draw).select("text", "toxic").orderBy(F.xxhash64("text")).toArrow()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share")
+    drawn = known.join(F.broadcast(share), "toxic").where(draw).select("doc_id", "toxic")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rows = texts.select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow()
     return train_network(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.float32))
 
 
@@ -283,6 +288,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = lambda: F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
-    known = docs.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(known))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.partitioning import (
-    SNAPSHOT_COLUMN, run_date_text, validate_partition_key, write_partitioned, write_snapshot,
+    SNAPSHOT_COLUMN, run_date_text, snapshot_path, validate_partition_key, write_partitioned, write_snapshot,
 )
-from lakeward.plans.register import REGISTER_SCHEMA, register_dataset, register_tables
+from lakeward.plans.register import REGISTER_SCHEMA, register_dataset, register_day
 from lakeward.session import unique_name, work_dir
 from lakeward.sources.catalog import attach_parquet_tables, qualified, scan_table
 
@@ -78,15 +78,15 @@ def run_snapshot(spark: SparkSession, sources, root: str, database: str,
     """Write each source as the day's snapshot under ``<root>/<table>/date=<day>/``.
 
     The run date is taken once for the whole run, every source is validated before anything
-    is written, and the tables are written as concurrent jobs. They are then registered,
-    partitioned by (date, key), with every day visible.
+    is written, and the tables are written as concurrent jobs. The day is then added to the
+    registered tables, which are partitioned by (date, key), with every day visible.
     """
     day = run_date_text(run_date)
     checked = _validated(spark, sources)
     _each(checked, lambda s, df, key: write_snapshot(df, root, s.table, key, day))
-    return register_tables(spark, root, database,
-                           hints={s.table: df.schema for s, df, _ in checked},
-                           tables=[s.table for s, _, _ in checked])
+    rows = [register_day(spark, snapshot_path(root, s.table, day), database, s.table, df.schema)
+            for s, df, _ in checked]
+    return spark.createDataFrame(rows, REGISTER_SCHEMA)
 
 
 def rows_per_partition(spark: SparkSession, database: str, sources,

@@ -7,16 +7,21 @@ is made visible at once, and registering again changes nothing.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeward import fs
 from lakeward.operators.partitioning import (
-    SNAPSHOT_COLUMN, schema_ddl, write_partitioned, write_snapshot,
+    HIVE_DEFAULT_PARTITION, SNAPSHOT_COLUMN, schema_ddl, write_partitioned, write_snapshot,
 )
 from lakeward.session import read_table, unique_name, work_dir
 from lakeward.sources.catalog import qualified, quote_ident
 
+#: Partitions that one catalog statement adds or drops.
+PARTITIONS_PER_STATEMENT = 500
+
 
 class RegistrationError(RuntimeError):
     """A dataset could not be registered; the message names the table."""
@@ -98,6 +103,66 @@ def register_dataset(
     return table, part_cols, partitions
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return fs.qualify(spark, rows[-1]["data_type"]) if rows else None
+
+
+def _partition_specs(folders: list[str]) -> list[str]:
+    """``PARTITION (...)`` clauses for folder paths such as ``date=2024-01-02/code=a%2Fb``."""
+    def value(text: str) -> str:
+        if text == HIVE_DEFAULT_PARTITION:
+            return "null"
+        return "'" + unquote(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    pairs = [[part.split("=", 1) for part in f.split("/")] for f in folders]
+    return [f"PARTITION ({', '.join(f'{quote_ident(c)}={value(v)}' for c, v in own)})" for own in pairs]
+
+
+def register_day(
+    spark: SparkSession, day_folder: str, database: str, table: str, schema: T.StructType,
+) -> tuple[str, list[str], int]:
+    """Add one written snapshot day to ``database.table``, reading no file of earlier days.
+
+    ``schema`` is that of the rows just written to ``day_folder``. New columns are added to
+    the table, and the day's partitions replace those it had before. A column that changes
+    type, or another partition key, is refused. A table that doesn't exist yet, or lies over
+    another folder, is registered from all its files.
+    """
+    folder, day = day_folder.rstrip("/").rsplit("/", 1)
+    name = qualified(database, table)
+    if _table_location(spark, name) != fs.qualify(spark, folder):
+        return register_dataset(spark, folder, database, table, schema)
+    keys = [day.split("=", 1)[0], *partition_columns_of(spark, day_folder)]
+    known = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if [c.lower() for c in keys] != [c.lower() for c in known]:
+        raise RegistrationError(f"cannot register {table}: the new day is partitioned by {keys}, the table by {known}")
+    before = {f.name.lower(): f.dataType.simpleString() for f in spark.table(name).schema.fields}
+    changed = [f.name for f in schema.fields
+               if before.get(f.name.lower(), f.dataType.simpleString()) != f.dataType.simpleString()]
+    if changed:
+        raise RegistrationError(f"cannot register {table}: columns {changed} change their type")
+    added = T.StructType([f for f in schema.fields if f.name.lower() not in before])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(added)})")
+
+    there = {f"{day}/{e.name}": e.path for e in fs.list_dir(spark, day_folder) if e.is_dir and "=" in e.name}
+    listed = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name} {_partition_specs([day])[0]}").collect()]
+    gone, new = [p for p in listed if p not in there], sorted(there.keys() - set(listed))
+    for k in range(0, len(gone), PARTITIONS_PER_STATEMENT):
+        specs = _partition_specs(gone[k:k + PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+    for k in range(0, len(new), PARTITIONS_PER_STATEMENT):
+        own = new[k:k + PARTITIONS_PER_STATEMENT]
+        places = [there[p].replace("\\", "\\\\").replace("'", "\\'") for p in own]
+        specs = [f"{spec} LOCATION '{place}'" for spec, place in zip(_partition_specs(own), places)]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(name)
+    return table, known, spark.sql(f"SHOW PARTITIONS {name}").count()
+
+
 def register_tables(
     spark: SparkSession, root: str, database: str,
     hints: dict[str, T.StructType] | None = None, tables: list[str] | None = None,

@@ -17,7 +17,7 @@ from lakeward.operators.partitioning import (
     PartitionSpecError, check_snapshot, check_target, publish_partitioned, run_date_text, snapshot_path,
     validate_partition_key, write_partitioned, write_snapshot,
 )
-from lakeward.plans.register import register_dataset
+from lakeward.plans.register import register_dataset, register_day
 from lakeward.session import table_path, work_dir
 from lakeward.sources.catalog import attach_parquet_tables, qualified, quote_ident
 
@@ -146,8 +146,7 @@ def run_specs(spark: SparkSession, specs: list[Spec], base: str,
             written = target
         elif s.layout == "snapshot":
             written = write_snapshot(observed, root, s.table_name, s.key, day)
-            register_dataset(spark, target, _database_for(s.target_bucket), s.table_name,
-                             source.schema)
+            register_day(spark, written, _database_for(s.target_bucket), s.table_name, source.schema)
         else:
             publish_partitioned(spark, s.database_name, s.table_name, root, s.key, day,
                                 source=observed)

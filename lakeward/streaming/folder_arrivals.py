@@ -10,6 +10,8 @@ from lakeward.functions.text import folder_of
 from lakeward.functions.times import instant_wall_clock, wall_clock_instant
 from lakeward.streaming.common import read_update_log, update_log_writer
 
+KEYS = ["folder", "day"]
+
 
 def daily_arrivals(objects: DataFrame, lateness: str | None = None) -> DataFrame:
     """Objects and bytes per folder and day, late listings included.
@@ -36,10 +38,10 @@ def start_daily_arrivals(objects: DataFrame, table: str, checkpoint: str,
     return (
         daily_arrivals(objects, lateness).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_log_writer(table))
+        .foreachBatch(update_log_writer(table, KEYS))
         .trigger(**trig).start()
     )
 
 
 def read_daily_arrivals(spark: SparkSession, table: str) -> DataFrame:
-    return read_update_log(spark, table, ["folder", "day"])
+    return read_update_log(spark, table, KEYS)

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeward.functions.times import instant_wall_clock, wall_clock_instant
 from lakeward.streaming.common import read_update_log, update_log_writer
 
+KEYS = ["window_start", "loader"]
+
 
 def hourly_counts(puts: DataFrame, lateness: str = "31 days") -> DataFrame:
     timed = puts.select("put_id", "loader", wall_clock_instant(F.col("put_ts")).alias("event"))
@@ -32,10 +34,10 @@ def start_hourly_counts(puts: DataFrame, table: str, checkpoint: str,
     return (
         hourly_counts(puts, lateness).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_log_writer(table))
+        .foreachBatch(update_log_writer(table, KEYS))
         .trigger(**trig).start()
     )
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_update_log(spark, table, ["window_start", "loader"])
+    return read_update_log(spark, table, KEYS)

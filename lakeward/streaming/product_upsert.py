@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.streaming.common import read_update_log, update_log_writer
 
+KEYS = ["product_id"]
 WINNER_FIELDS = ("put_ts", "put_id", "version", "name")
 
 
@@ -34,7 +35,7 @@ def start_product_upsert(puts: DataFrame, table: str, quarantine: str, checkpoin
     upsert = (
         winners(puts).writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/upsert")
-        .foreachBatch(update_log_writer(table))
+        .foreachBatch(update_log_writer(table, KEYS))
         .trigger(**trig).start()
     )
     held = (
@@ -48,5 +49,5 @@ def start_product_upsert(puts: DataFrame, table: str, quarantine: str, checkpoin
 
 def read_product_table(spark: SparkSession, table: str) -> DataFrame:
     """Current product table: one row per product with its winning put."""
-    return read_update_log(spark, table, ["product_id"]).select(
+    return read_update_log(spark, table, KEYS).select(
         "product_id", "put_id", "version", "name")

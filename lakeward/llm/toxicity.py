@@ -26,12 +26,17 @@ TRIGRAMS = 1 << 13
 MIN_TEXTS = 4
 #: Training texts of each class, about.
 TEXTS_PER_CLASS = 1200
+#: Training steps that even few texts get, about.
+MIN_STEPS = 200
 THRESHOLD = 0.7
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
-_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256), *b"@$!*'"]] = True
+_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: Marks that belong to a word between two of its letters, as in masked spellings.
+_JOINER = np.zeros(256, bool)
+_JOINER[[*b"@$!*'"]] = True
 
 
 class Words:
@@ -39,9 +44,11 @@ class Words:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         text = _LOWER[data]
-        inside = np.concatenate((_IN_WORD[text], [False]))
         begins = np.zeros(len(text) + 1, bool)
         begins[bounds] = True
+        letter = _IN_WORD[text]
+        between = np.concatenate(([False], letter[:-1])) & np.concatenate((letter[1:], [False])) & ~begins[:-1] & ~begins[1:]
+        inside = np.concatenate((letter | (_JOINER[text] & between), [False]))
         edge = inside & (np.concatenate(([True], ~inside[:-1])) | begins)
         self.starts = np.flatnonzero(edge)
         last = inside & (np.concatenate((~inside[1:], [True])) | np.concatenate((begins[1:], [True])))
@@ -201,7 +208,11 @@ def _vocabulary(words: Words) -> np.ndarray:
 
 
 def train_network(texts: list[str], labels: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.01) -> ToxicityNetwork:
-    """Fit the network to texts labelled 1 (toxic) or 0 with Adam."""
+    """Fit the network to texts labelled 1 (toxic) or 0 with Adam.
+
+    Few texts are read more than ``epochs`` times, for about ``MIN_STEPS`` batches in all.
+    """
+    epochs = max(epochs, MIN_STEPS * batch // max(len(texts), 1)) if len(texts) >= batch else epochs
     encoded = [t.encode() for t in texts] or [b"-"]
     labels = labels if len(texts) else np.zeros(1)
     words = Words.of_many(np.frombuffer(b"".join(encoded), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in encoded]))))

@@ -2,9 +2,9 @@
 
 A line that many different documents of one host repeat is page furniture: a banner, a
 licence line, a share button. Such lines are removed, and a document that has little left
-without them is rejected. Documents that copy one another also repeat their lines, but
-together with the lines around them; those are work for deduplication, so a line counts as
-furniture only if its neighbours differ nearly everywhere it stands.
+without them is rejected. Documents that copy one another also repeat their lines; those are
+work for deduplication, so each group of near copies counts as one document. Near copies are
+told by what a document has besides its common lines.
 """
 
 from __future__ import annotations
@@ -17,10 +17,15 @@ from lakeward.session import read_table, shared_dir
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: A line is furniture when over this many documents of a host have it ...
+#: A line is furniture when over this many different documents of a host have it.
 MAX_DOCS_PER_HOST = 50
-#: ... and at least this share of those documents has other lines around it.
-MIN_CONTEXTS = 0.8
+#: A document with a smaller share of words outside common lines is compared as a whole.
+MIN_OWN_SHARE = 0.1
+#: Words in a row that near copies are compared by.
+SHINGLE = 3
+#: Masks that each give the shingle hashes another order. Near copies nearly always agree on
+#: the first and last shingle in one of these orders, other documents hardly ever.
+ORDERS = (0, 0x5A0F3C96E1B4D278, 0x2D71C8A6934FE05B, 0x73E49B1D06CA5F82)
 #: A document needs this many words, and this share of its words, outside such lines.
 MIN_WORDS, MIN_SHARE = 20, 0.3
 REPEAT_WINDOW = 8
@@ -74,23 +79,43 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def furniture_lines(lines: DataFrame, max_docs_per_host: int, min_contexts: float) -> DataFrame:
-    """(host, line) of the lines that too many different documents of a host repeat."""
-    contexts = lines.groupBy("host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
-    counted = contexts.groupBy("host", "line").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts"))
-    return counted.where((F.col("n") > max_docs_per_host) & (F.col("contexts") >= min_contexts * F.col("n"))).select("host", "line")
+def _copy_keys(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """(host, text_key, copy_keys) of the texts in ``common``: a key for each of ``ORDERS``.
+
+    They are taken from the lines that are not common, so two pages with the same banner
+    stay apart. A text with hardly any such line is a copy with small changes, or nothing
+    but furniture, and its keys are taken from all of it.
+    """
+    held = common.groupBy("host", "text_key").agg(F.collect_list("line").alias("__common"))
+    own = F.flatten(F.transform(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__common", _line_key(x))), _words))
+    shingle = lambda w, i: F.xxhash64(w, *[F.get("__words", i + k) for k in range(1, SHINGLE)])
+    reordered = lambda mask: F.transform("__hashes", lambda h: h.bitwiseXOR(F.lit(mask)))
+    return (
+        texts.join(held, ["host", "text_key"]).withColumn("__all", _words(F.col("text"))).withColumn("__own", own)
+        .withColumn("__words", F.when(F.size("__own") >= MIN_OWN_SHARE * F.size("__all"), F.col("__own")).otherwise(F.col("__all")))
+        .withColumn("__hashes", F.transform("__words", shingle))
+        .select("host", "text_key", F.array(*[F.xxhash64(F.array_min(x), F.array_max(x)) for x in map(reordered, ORDERS)]).alias("copy_keys"))
+        .groupBy("host", "text_key").agg(F.first("copy_keys").alias("copy_keys"))
+    )
+
+
+def furniture_lines(texts: DataFrame, common: DataFrame, max_docs_per_host: int) -> DataFrame:
+    """(host, line) of the ``common`` lines that too many different documents of a host repeat."""
+    left = common.join(_copy_keys(texts, common), ["host", "text_key"]).select("host", "line", "copy_keys")
+    for k in range(len(ORDERS)):  # each pass leaves one row of those that agree on the k-th key
+        left = left.groupBy("host", "line", F.get("copy_keys", F.lit(k)).alias("key")).agg(F.min("copy_keys").alias("copy_keys"))
+    return left.groupBy("host", "line").count().where(F.col("count") > max_docs_per_host).select("host", "line")
 
 
 def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int = MAX_DOCS_PER_HOST,
-                  min_contexts: float = MIN_CONTEXTS, min_words: int = MIN_WORDS,
-                  min_share: float = MIN_SHARE) -> DataFrame:
+                  min_words: int = MIN_WORDS, min_share: float = MIN_SHARE) -> DataFrame:
     """Judge every document by its own text and by the lines it shares with others.
 
     Reads ``doc_id``, ``text`` and ``host``; other columns are ignored. Returns a row per
     input row: doc_id, the counts of ``with_text_counts``, base_failed (under 20 words, or
     over 30 % of the words in repeated 8-word windows), kept, removed_lines (keys of the
     furniture lines in it, null if none) and ``__row_key``. A null text has no words and is
-    rejected; rows without a host count as one host; exact copies count as one document.
+    rejected; rows without a host count as one host; exact and near copies count as one document.
     """
     own = docs.select(
         "doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
@@ -102,18 +127,16 @@ def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int
     counts = counts.checkpoint()
 
     line = lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"))
-    beside = lambda i: F.xxhash64(F.get("lines", i - 1)["line"], F.get("lines", i + 1)["line"])
     placed = (
-        own.select("host", "text_key", F.transform(F.split("text", "\n"), line).alias("lines"))
-        .select("host", "text_key", F.explode(F.transform("lines", lambda x, i: F.struct(
-            x["line"].alias("line"), x["words"].alias("words"), beside(i).alias("around")))).alias("own"))
+        own.select("host", "text_key", F.explode(F.transform(F.split("text", "\n"), line)).alias("own"))
         .select("host", "text_key", "own.*").where("words > 0")
     )
     # Exact copies collapse here: a row for each line of each different text of a host.
-    lines = placed.groupBy("host", "text_key", "line").agg(
-        F.max("words").alias("words"), F.min("around").alias("around"))
-    furniture = furniture_lines(lines, max_docs_per_host, min_contexts)
-    removed = lines.join(furniture, ["host", "line"]).groupBy("host", "text_key").agg(
+    lines = placed.groupBy("host", "text_key", "line").agg(F.max("words").alias("words"))
+    repeated = lines.groupBy("host", "line").count().where(F.col("count") > max_docs_per_host).select("host", "line")
+    common = lines.join(repeated, ["host", "line"]).checkpoint()
+    furniture = furniture_lines(own, common, max_docs_per_host)
+    removed = common.join(furniture, ["host", "line"]).groupBy("host", "text_key").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
 
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))

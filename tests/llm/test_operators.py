@@ -112,6 +112,25 @@ def test_quality_counts_and_furniture_lines(spark, docs, empty):
     assert "Share" not in kept[3]["text"] and kept[205]["text"] == copies[5][1]
 
 
+def test_furniture_is_told_by_the_number_of_different_documents(spark):
+    # Made-up pages with a banner between blank lines and a footer of three lines.
+    page = lambda body: f"Our shop\n\n{body}\n\nAll rights reserved\nTerms of use\nWrite to us"
+    pages = [(i, page(_text(40)), "h") for i in range(15)]
+    # Near copies of one long text, each with another word changed, carry the banner too.
+    long = [_text(12) for _ in range(20)]
+    changed = lambda i: "\n".join(x + f" changed{chr(97 + i)}" * (k == i % 20) for k, x in enumerate(long))
+    copies = [(100 + i, f"Our shop\n{changed(i)}", "h") for i in range(25)]
+    few = [(200 + i, f"{_text(40)}\nSeldom seen", "h") for i in range(8)] + [(300 + i, f"Seldom seen\n{changed(i)}", "h") for i in range(25)]
+    short = [(400, page("Sold out"), "h")]
+    df = spark.createDataFrame(pages + copies + few + short, "doc_id long, text string, source string")
+    found = _by_id(quality.judge_quality(df, max_docs_per_host=10))
+    assert [i for i, r in found.items() if not r["kept"]] == [400]
+    kept = _by_id(quality.keep_good_documents(df, max_docs_per_host=10))
+    assert all(kept[i]["text"].strip() == t.split("\n")[2] for i, t, _ in pages)
+    assert all(kept[i]["text"] == t.removeprefix("Our shop\n") for i, t, _ in copies)
+    assert all(kept[i]["text"] == t for i, t, _ in few)
+
+
 def test_contamination_matches_brute_force(spark, docs, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     grams = defaultdict(set)

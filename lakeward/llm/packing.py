@@ -10,16 +10,15 @@ place by length and rank.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import ROW_KEY, byte_view, row_key, row_slices
 from lakeward.llm.tokens import piece_encoder, tokenizer_text
-from lakeward.session import read_table, shared_dir
+from lakeward.session import read_table, shared_dir, work_dir
 
 SEQUENCE_LENGTH = 4096
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
@@ -92,11 +91,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
 
     Reads ``doc_id`` and ``text``; ``tokenizer`` is the definition of one for the tokenizers
     library. Only documents longer than a sequence are cut. Returns a row per piece: doc_id,
-    piece (from 0), start (the document's ids before it), length, ids_crc32 (of the ids as
-    little-endian 32-bit integers), sequence_id, offset. A null text is an empty one, which
-    still has its end id; repeated rows are packed as often as they occur.
+    piece (from 0), start (the document's ids before it), length, ids (little-endian 32-bit
+    integers), sequence_id, offset. A sequence is the ids of its pieces in order of offset. A
+    null text is an empty one, which still has its end id; repeated rows are packed as often
+    as they occur.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_dir(spark)
 
     def cut(batches):
         encoder = piece_encoder(tokenizer)
@@ -113,17 +114,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
                 length = np.minimum(size[row] - start, sequence_length)
                 begin = at[row] + start
                 view = memoryview(ids.astype("<u4")).cast("B")
-                sums = [zlib.crc32(view[4 * a:4 * (a + n)]) for a, n in zip(begin.tolist(), length.tolist())]
+                own_ids = [view[4 * a:4 * (a + n)].tobytes() for a, n in zip(begin.tolist(), length.tolist())]
                 own = batch.slice(first, last - first).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(2), *map(pa.array, (piece.astype(np.int32), start, length)), pa.array(sums, pa.int64())],
-                    ["doc_id", ROW_KEY, "piece", "start", "length", "ids_crc32"])
+                    [own.column(0), own.column(2), *map(pa.array, (piece.astype(np.int32), start, length)), pa.array(own_ids, pa.binary())],
+                    ["doc_id", ROW_KEY, "piece", "start", "length", "ids"])
 
     pieces = docs.select("doc_id", "text", row_key("doc_id", "text").alias(ROW_KEY))
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    pieces = pieces.mapInArrow(
-        cut, f"doc_id {kind}, {ROW_KEY} long, piece int, start long, length long, ids_crc32 long"
-    ).withColumn("part", F.pmod(ROW_KEY, F.lit(RANK_PARTS))).checkpoint()
+    # Parquet, unlike a checkpoint, lets the counts below leave the ids unread.
+    folder = work_dir(spark, "pieces")
+    pieces.mapInArrow(
+        cut, f"doc_id {kind}, {ROW_KEY} long, piece int, start long, length long, ids binary"
+    ).withColumn("part", F.pmod(ROW_KEY, F.lit(RANK_PARTS))).write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
 
     fill = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     counts = np.zeros(sequence_length + 1, np.int64)
@@ -137,20 +141,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
     own = Window.partitionBy("length", "part").orderBy(ROW_KEY, "piece")
     ranked = pieces.withColumn("rank", F.row_number().over(own) - 1).join(before, ["length", "part"])
 
-    def place(batches):
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            _, lowest, uses, sequence, offset = places[np.searchsorted(keys, (length << 44) + rank, side="right") - 1].T
-            nth = rank - lowest
-            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sequence + nth // uses), pa.array(offset + nth % uses * length)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        _, lowest, uses, sequence, offset = places[np.searchsorted(keys, (length << 44) + rank, side="right") - 1].T
+        nth = rank - lowest
+        return pd.DataFrame({"sequence_id": sequence + nth // uses, "offset": offset + nth % uses * length})
 
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank")).mapInArrow(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    placed = ranked.withColumn("place", place("length", F.col("rank") + F.col("before")))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document in sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_text(TOKENIZER))
+    """Place of every document in sequences of 4096 tokens, with a checksum of its ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_text(TOKENIZER))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -187,6 +187,18 @@ def test_packing_places_every_id_once(docs, empty):
     assert packing.pack_documents(empty, definition).isEmpty()
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(docs):
+    definition = tokenizer_text(packing.TOKENIZER)
+    rows = packing.pack_documents(docs.where("doc_id != 7"), definition, sequence_length=512).orderBy("doc_id", "start").collect()
+    found = defaultdict(bytes)
+    for r in rows:
+        assert len(r["ids"]) == 4 * r["length"]
+        found[r["doc_id"]] += r["ids"]
+    encoder = PieceEncoder(definition).tokenizer
+    assert {i: np.frombuffer(b, "<u4").tolist() for i, b in found.items()} == {
+        i: encoder.encode(t or "", add_special_tokens=False).ids + [packing.END_ID] for i, t in ROWS if i not in (7, None)}
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_planes_round_trip(spark, docs, tmp, bits):
     planes.write_token_ids(docs, f"{tmp}/ids", tokenizer_text(planes.TOKENIZER), block_ids=1000, plane_bits=bits)

@@ -3,7 +3,8 @@
 Documents are ordered by a hash of their text. A size-weighted sample of the keys gives
 quantile boundaries, which cut the order into many ranges of about equal bytes; a range that
 turns out overfull holds copies of one text and is subdivided by document. Shards are then
-cut from the running byte total over the ranges.
+cut from the running byte total over the ranges. All this is planned on sizes and hashes; the
+records themselves are moved once, range-partitioned in the order of the shards.
 """
 
 from __future__ import annotations
@@ -32,53 +33,72 @@ def _lower_bound(splitters: str, n: int, key: Column) -> Column:
 def shard_by_bytes(docs: DataFrame, shards: int = 16, ranges_per_shard: int = RANGES_PER_SHARD) -> DataFrame:
     """Deal documents to shards 0 to ``shards`` - 1 of near-equal bytes.
 
-    Reads ``doc_id`` and ``text``. Returns a row per input row: doc_id, size (UTF-8 bytes of
-    the text plus 1; a null text has none), text_crc32, shard and slot (gapless from 0 in
-    each shard). Equal texts share a shard unless their range was overfull.
+    Reads ``doc_id`` and ``text``. Returns the whole records with two more columns, shard and
+    slot (gapless from 0 in each shard), range-partitioned and sorted by them, so that
+    ``write.partitionBy("shard")`` gives each shard a few files in order of slot. A record
+    counts as the UTF-8 bytes of its text plus 1; a null text has none. Equal texts share a
+    shard unless their range was overfull.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.xxhash64(text).alias("key"), F.xxhash64("doc_id", F.lit(1)).alias("tie")).checkpoint()
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    order = {"__size": (F.octet_length(text) + 1).cast("long"), "__key": F.xxhash64(text), "__tie": F.xxhash64("doc_id", F.lit(1))}
+    rows = docs.select(*[c.alias(name) for name, c in order.items()]).checkpoint()
+    total = rows.agg(F.sum("__size")).first()[0] or 0
     n = shards * ranges_per_shard
 
     rate = n * SAMPLE_PER_RANGE / max(total, 1)  # sampled keys per byte
-    drawn = F.pmod(F.xxhash64("key", "tie"), F.lit(1 << 40)) < F.col("size") * rate * float(1 << 40)
-    copies = F.greatest(F.lit(1), F.round(F.col("size") * rate)).cast("int")  # of keys longer than a sampling step
-    quantiles = F.percentile_approx("key", [i / n for i in range(1, n)], 10 * n, )
+    drawn = F.pmod(F.xxhash64("__key", "__tie"), F.lit(1 << 40)) < F.col("__size") * rate * float(1 << 40)
+    copies = F.greatest(F.lit(1), F.round(F.col("__size") * rate)).cast("int")  # of keys longer than a sampling step
+    quantiles = F.percentile_approx("__key", [i / n for i in range(1, n)], 10 * n)
     splitters = (
-        rows.where(drawn).select("key", F.explode(F.sequence(F.lit(1), copies)))
-        .agg(F.sort_array(F.array_distinct(quantiles)).alias("splitters")).checkpoint()
+        rows.where(drawn).select("__key", F.explode(F.sequence(F.lit(1), copies)))
+        .agg(F.sort_array(F.array_distinct(quantiles)).alias("__splitters")).checkpoint()
     )
-    ranged = rows.join(F.broadcast(splitters)).withColumn("range", _lower_bound("splitters", n, F.col("key"))).drop("splitters")
+
+    def ranged(records: DataFrame) -> DataFrame:
+        return records.join(F.broadcast(splitters)).withColumn(
+            "__range", _lower_bound("__splitters", n, F.col("__key"))).drop("__splitters")
 
     mean = max(total / n, 1)
-    fill = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
+    fill = ranged(rows).groupBy("__range").agg(F.sum("__size").alias("bytes"))
     split = F.when(F.col("bytes") > OVERFULL * mean, F.ceil(F.col("bytes") / mean)).otherwise(1).cast("int")
-    cells = (
-        ranged.join(F.broadcast(fill.select("range", split.alias("parts"))), "range")
-        .withColumn("part", F.pmod("tie", "parts").cast("int"))
-        .withColumn("tie", F.when(F.col("parts") > 1, F.col("tie")).otherwise(0))
+    parts = fill.select("__range", split.alias("__parts")).checkpoint()
+
+    def in_cells(records: DataFrame) -> DataFrame:
+        return (
+            ranged(records).join(F.broadcast(parts), "__range")
+            .withColumn("__part", F.pmod("__tie", "__parts").cast("int"))
+            .withColumn("__tie", F.when(F.col("__parts") > 1, F.col("__tie")).otherwise(0)).drop("__parts")
+        )
+
+    cells = in_cells(rows)
+    ahead = Window.orderBy("__range", "__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = cells.groupBy("__range", "__part").agg(F.sum("__size").alias("b"), F.count(F.lit(1)).alias("r")).select(
+        "__range", "__part", F.coalesce(F.sum("b").over(ahead), F.lit(0)).alias("__bytes_before"),
+        F.coalesce(F.sum("r").over(ahead), F.lit(0)).alias("__rows_before")).checkpoint()
+    own = Window.partitionBy("__range", "__part").orderBy("__key", "__tie")  # equal keys are counted together
+
+    def placed(records: DataFrame) -> DataFrame:
+        upto = F.col("__bytes_before") + F.col("__upto")
+        return (
+            records.withColumns({"__upto": F.sum("__size").over(own), "__nth": F.row_number().over(own) - 1})
+            .join(F.broadcast(before), ["__range", "__part"])
+            .withColumn("shard", F.least(F.lit(shards - 1), F.floor((upto - 1) * shards / max(total, 1))).cast("int"))
+            .withColumn("__rank", F.col("__rows_before") + F.col("__nth"))
+        )
+
+    first = placed(cells).groupBy("shard").agg(F.min("__rank").alias("__first")).checkpoint()
+    moved = in_cells(docs.withColumns(order)).repartitionByRange("__range", "__part")
+    return (
+        placed(moved).join(F.broadcast(first), "shard")
+        .select(*[F.col(c) for c in docs.columns], "shard", (F.col("__rank") - F.col("__first")).alias("slot"))
+        .sortWithinPartitions("shard", "slot")
     )
-    ahead = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    before = cells.groupBy("range", "part").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("r")).select(
-        "range", "part", F.coalesce(F.sum("b").over(ahead), F.lit(0)).alias("bytes_before"),
-        F.coalesce(F.sum("r").over(ahead), F.lit(0)).alias("rows_before"))
-    own = Window.partitionBy("range", "part").orderBy("key", "tie")  # equal keys are counted together
-    upto = F.col("bytes_before") + F.sum("size").over(own)
-    placed = cells.join(F.broadcast(before), ["range", "part"]).select(
-        "doc_id", "size", "text_crc32",
-        F.least(F.lit(shards - 1), F.floor((upto - 1) * shards / max(total, 1))).cast("int").alias("shard"),
-        (F.col("rows_before") + F.row_number().over(own) - 1).alias("rank")).checkpoint()
-    first = placed.groupBy("shard").agg(F.min("rank").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("rank") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sixteen shards of all documents with near-equal bytes."""
+    """Sixteen shards of all documents with near-equal bytes: size, checksum and place of each."""
+    text = F.coalesce("text", F.lit(""))
     return shard_by_bytes(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

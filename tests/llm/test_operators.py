@@ -162,6 +162,14 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.shard_by_bytes(empty).isEmpty()
 
 
+def test_shards_hold_whole_records_in_order(docs):
+    sharded = sharding.shard_by_bytes(docs, 4)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    parts = [[(r["shard"], r["slot"]) for r in part] for part in sharded.rdd.glom().collect() if part]
+    assert sum(sorted(parts), []) == sorted(sum(parts, []))  # each partition is one stretch of the order
+    assert Counter(map(tuple, sharded.drop("shard", "slot").collect())) == Counter(map(tuple, docs.collect()))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_by_piece_equal_ids_of_whole_texts(name):
     encoder = PieceEncoder(tokenizer_text(name))

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import byte_view, row_slices
+from lakeward.llm.samples import draw_texts
 from lakeward.session import read_table
 
 BUCKETS = 4096
 CENTROIDS = 4
-#: Training texts per language, about; more texts hardly move the centroids.
+#: Different training texts per language, at most; more texts hardly move the centroids.
 TEXTS_PER_LANGUAGE = 1500
 #: Share of the training texts nearest to a centroid that set its reach.
 REACH = 0.995
@@ -103,11 +104,9 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a bounded, hash-chosen sample of each ``lang`` in ``labelled`` (text, lang)."""
-    known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = known.groupBy("lang").agg((F.lit(texts_per_language) / F.count(F.lit(1)) * (1 << 20)).alias("share"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share")
-    rows = known.join(F.broadcast(share), "lang").where(draw).select("text", "lang").toArrow()
+    """Fit on ``texts_per_language`` different texts of each ``lang`` in ``labelled`` (text, lang)."""
+    known = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("text_key"))
+    rows = draw_texts(known, known, "lang", texts_per_language).toArrow()
     return LanguageModel.fit(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
 
 

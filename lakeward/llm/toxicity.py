@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.batches import byte_view, ranges, row_slices
 from lakeward.llm.rolling import RollingHash, mixed
+from lakeward.llm.samples import draw_texts
 from lakeward.session import read_table
 
 WINDOW, STRIDE = 64, 48
@@ -24,7 +25,7 @@ WIDTH, HIDDEN = 8, 8
 TRIGRAMS = 1 << 13
 #: A word needs this many training texts to get an embedding of its own.
 MIN_TEXTS = 4
-#: Training texts of each class, about.
+#: Different training texts of each class, at most.
 TEXTS_PER_CLASS = 1200
 #: Training steps that even few texts get, about.
 MIN_STEPS = 200
@@ -264,16 +265,14 @@ def _pick(words: Words, opens: np.ndarray, chosen: np.ndarray) -> Words:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityNetwork:
-    """Train on about ``texts_per_class`` texts of each class of ``labels`` (doc_id, toxic).
+    """Train on ``texts_per_class`` different texts of each class of ``labels`` (doc_id, toxic).
 
-    A hash of doc_id draws the labels first, so that only drawn texts leave the scan of ``docs``.
+    Texts are drawn by their hashes, so that only drawn ones leave the scan of ``docs``.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    share = known.groupBy("toxic").agg((F.lit(texts_per_class) / F.count(F.lit(1)) * (1 << 20)).alias("share"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share")
-    drawn = known.join(F.broadcast(share), "toxic").where(draw).select("doc_id", "toxic")
-    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = texts.select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow()
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    labelled = texts.select("doc_id", "text_key").join(known, "doc_id")
+    rows = draw_texts(texts, labelled, "toxic", texts_per_class).toArrow()
     return train_network(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.float32))
 
 

@@ -230,6 +230,16 @@ def test_language_of_unseen_texts(spark, empty):
     assert language.identify_languages(empty, model).isEmpty()
 
 
+def test_models_learn_from_different_texts(spark, monkeypatch):
+    texts = ["copied"] * 3000 + [f"text {k}" for k in range(40)] + ["other"] * 5
+    rows = [(k, t, "yy" if t == "other" else "xx", int(t == "other")) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda texts, labels: (texts, labels))
+    monkeypatch.setattr(toxicity, "train_network", lambda texts, labels: (texts, labels))
+    for found, labels in (language.fit_languages(df, 30), toxicity.fit_toxicity(df, df.select("doc_id", "toxic"), 30)):
+        assert len(found) == len(set(found)) == 31 and sorted(Counter(list(labels)).values()) == [1, 30]
+
+
 def test_toxicity_gradients_and_held_out_accuracy(spark, docs, empty):
     insults = ["zzgrub", "qqsnark"]  # invented
     make = lambda bad: " ".join(_rng.sample(_rng.choices(WORDS, k=40) + ([_rng.choice(insults)] * 2 if bad else []), 40 + 2 * bad))

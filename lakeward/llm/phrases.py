@@ -5,14 +5,15 @@ padded with empty strings where the piece of text ends. Only these windows are c
 over the word columns adds them up to all shorter phrases, because every phrase is the
 beginning of exactly one window wherever it occurs.
 
-Most windows are rare, and a rare phrase cannot be part of a frequent one. A first pass
-therefore counts words and word pairs in hashed buckets. A window ends before the first pair
-whose whole bucket is too rare, so nothing frequent is lost, and few different windows remain.
+Most windows are rare, and a rare phrase cannot be part of a frequent one. Two earlier passes
+therefore count hashed buckets, first of word pairs, then of the longer windows made of frequent
+pairs. A window ends before the first word with which its bucket is too rare, so nothing frequent
+is lost, and few different windows remain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -24,10 +25,9 @@ from lakeward.llm.batches import byte_view, row_slices
 from lakeward.llm.rolling import RollingHash, mixed
 from lakeward.session import read_table, shared_dir
 
-#: Buckets for words and pairs. The filter stays sharp up to about ``min_count`` times as many
-#: words; beyond, more windows pass it, with the same results.
+#: Buckets of each pass. They stay sharp up to about ``min_count`` times as many words; beyond,
+#: more windows pass, with the same results.
 BUCKETS = 1 << 25
-SLICE_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -35,6 +35,13 @@ _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _INSIDE = ~_BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
 
 
+def _ahead(values: np.ndarray, k: int) -> np.ndarray:
+    """The value ``k`` places further on, or zero beyond the end."""
+    out = np.zeros_like(values)
+    out[:max(len(values) - k, 0)] = values[k:]
+    return out
+
+
 class Words:
     """The words of some texts: their codes, and whether the next word follows in the same piece."""
 
@@ -55,12 +62,14 @@ class Words:
         self.lang_names = langs.dictionary_encode()
         self.lang = self.lang_names.indices.to_numpy(zero_copy_only=False).astype(np.int64)[self.text]
 
-    def buckets(self, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bucket of every word, and of every word with its next one."""
-        salt = np.array([crc32(x.encode()) for x in langs], np.uint64)
-        own = mixed(RollingHash(self.data).of(self.starts, self.stops) + salt[self.lang])
-        pair = mixed(own * np.uint64(0x9E3779B97F4A7C15) + np.append(own[1:], own[:1]))
-        return (own % np.uint64(BUCKETS)).astype(np.int64), (pair % np.uint64(BUCKETS)).astype(np.int64)
+    def buckets(self, longest: int) -> list[np.ndarray]:
+        """For each number of words up to ``longest``, the bucket of that many from every word on."""
+        salt = np.array([crc32(x.encode()) for x in self.lang_names.dictionary.to_pylist()], np.uint64)
+        word = mixed(RollingHash(self.data).of(self.starts, self.stops) + salt[self.lang])
+        runs = [word]
+        for k in range(1, longest):
+            runs.append(mixed(runs[-1] * np.uint64(0x9E3779B97F4A7C15) + _ahead(word, k)))
+        return [(x % np.uint64(BUCKETS)).astype(np.int64) for x in runs]
 
     def coded(self) -> tuple[np.ndarray, pa.Array]:
         """A code for every word, and the words that the codes stand for."""
@@ -74,20 +83,24 @@ class Words:
 def _read(batches) -> Iterator[Words]:
     for batch in batches:
         data, offsets = byte_view(batch.column(1))
-        for a, b in row_slices(offsets, SLICE_BYTES):
+        for a, b in row_slices(offsets):
             yield Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], batch.column(0).slice(a, b - a))
 
 
-def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of all buckets that hold ``min_count`` words or pairs, a fixed four megabytes."""
+def _frequent_buckets(texts: DataFrame, min_count: int, counted: Callable) -> np.ndarray:
+    """Bits of the buckets that sum up to ``min_count``, four megabytes in all.
+
+    ``counted`` gives (buckets, of which some are sure to be frequent) for some words.
+    """
     most = min(min_count, 60_000)
 
     def count(batches):
         total = np.zeros(BUCKETS, np.uint16)
         for words in _read(batches):
-            own, pair = words.buckets(words.lang_names.dictionary.to_pylist())
-            met, n = np.unique(np.concatenate((own, pair[words.joined])), return_counts=True)
+            buckets, sure = counted(words)
+            met, n = np.unique(buckets, return_counts=True)
             total[met] = np.minimum(total[met] + n, most)
+            total[sure] = most
         met = np.flatnonzero(total).astype(np.int32)
         for a in range(0, len(met), 1 << 18):
             part = met[a:a + (1 << 18)]
@@ -102,11 +115,26 @@ def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
     return bits.reshape(-1)
 
 
-def _ahead(values: np.ndarray, k: int) -> np.ndarray:
-    """The value ``k`` places further on, or zero beyond the end."""
-    out = np.zeros_like(values)
-    out[:max(len(values) - k, 0)] = values[k:]
-    return out
+def _is_set(bits: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    return (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 > 0
+
+
+def _filters(texts: DataFrame, longest: int, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of frequent pairs; bits of frequent longer windows and of the words in frequent pairs."""
+    pairs = _frequent_buckets(texts, min_count, lambda words: (words.buckets(2)[1][words.joined], []))
+    known = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def longer(words):
+        buckets = words.buckets(longest)
+        linked = words.joined & _is_set(known.value, buckets[1])
+        goes_on, found = linked, []
+        for k in range(2, longest):
+            goes_on = goes_on & _ahead(linked, k - 1)
+            found.append(buckets[k][goes_on])
+        sure = np.concatenate((buckets[0][linked], buckets[0][1:][linked[:-1]]))
+        return np.concatenate([sure[:0], *found]), sure
+
+    return pairs, _frequent_buckets(texts, min_count, longer)
 
 
 def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,23 +147,21 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """(lang, w1, ..., n): padded windows at every word; rare words count as empty windows."""
-    bits = texts.sparkSession.sparkContext.broadcast(_frequent_buckets(texts, min_count))
+    """(lang, w1, ..., n): padded windows at every word; words in no frequent pair count as empty ones."""
+    bits = texts.sparkSession.sparkContext.broadcast(_filters(texts, longest, min_count))
     names = [f"w{k}" for k in range(1, longest + 1)]
 
     def windows(batches):
-        frequent = lambda bucket: (bits.value[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 > 0
+        pairs, others = bits.value
         for words in _read(batches):
             if not len(words.starts):
                 continue
-            langs = words.lang_names.dictionary
-            own, pair = words.buckets(langs.to_pylist())
+            langs, buckets = words.lang_names.dictionary, words.buckets(longest)
             codes, spelled = words.coded()
-            goes_on = frequent(own)
+            goes_on = _is_set(others, buckets[0])
             columns = [np.where(goes_on, codes + 1, 0)]  # 0 pads
-            linked = words.joined & frequent(pair)
             for k in range(1, longest):
-                goes_on = goes_on & _ahead(linked, k - 1)
+                goes_on = goes_on & _ahead(words.joined, k - 1) & _is_set(pairs if k == 1 else others, buckets[k])
                 columns.append(np.where(goes_on, _ahead(codes, k) + 1, 0))
             first, n = _distinct([words.lang, *columns])
             spelled = pa.concat_arrays([pa.array([""], pa.large_string()), spelled])
@@ -145,7 +171,8 @@ def count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
                     [langs.take(pa.array(words.lang[rows])), *[spelled.take(pa.array(c[rows])).cast(pa.string()) for c in columns],
                      pa.array(n[a:a + (1 << 16)])], ["lang", *names, "n"])
 
-    return texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
+    counted = texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
+    return counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> DataFrame:

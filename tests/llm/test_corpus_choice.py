@@ -86,7 +86,7 @@ def test_phrases_match_brute_force(docs):
 
 def test_rare_buckets_only_shorten_windows(docs, monkeypatch):
     whole = set(map(tuple, phrases.mine_phrases(docs, min_count=4).collect()))
-    monkeypatch.setattr(phrases, "_frequent_buckets", lambda texts, least: np.full(phrases.BUCKETS // 8, 255, np.uint8))
+    monkeypatch.setattr(phrases, "_frequent_buckets", lambda *_: np.full(phrases.BUCKETS // 8, 255, np.uint8))
     assert set(map(tuple, phrases.mine_phrases(docs, min_count=4).collect())) == whole
 
 

@@ -29,6 +29,11 @@ def compact_to_parquet(df: DataFrame, path: str, files: int = 1,
     return path
 
 
+def files_for(spark: SparkSession, path: str, file_bytes: int = 128 << 20) -> int:
+    """How many files of about ``file_bytes`` the dataset at ``path`` fills."""
+    return max(1, round(sum(f.length for f in fs.data_files(spark, path)) / file_bytes))
+
+
 def parquet_file_count(spark: SparkSession, path: str) -> int:
     """Number of visible Parquet data files below ``path``."""
     return sum(1 for f in fs.data_files(spark, path) if f.name.endswith(".parquet"))

@@ -139,7 +139,8 @@ def upsert_by_key(
     if not bad.isEmpty():
         raise UpsertRejected(f"incoming rows have null or repeated {key!r} values")
     own = F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    # Maps can't be compared, so rows that hold one are told apart by their text.
+    tie = F.to_json(own) if "map<" in target.schema.simpleString() else own
     winners = rows.groupBy(F.col(key).alias("_k")).agg(
-        F.max(F.struct(F.struct(F.lit(0), *order), own.alias("row"))).alias("best"))
-    winners = winners.select("best.row.*")
+        F.max_by(own, F.struct(F.struct(F.lit(0), *order), tie)).alias("row")).select("row.*")
     return target.join(winners.select(key), key, "left_anti").select(*target.columns).unionByName(winners)

@@ -14,7 +14,6 @@ Every check runs before anything is deleted or written.
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +90,23 @@ def _place(uri: str) -> str:
 
 
 def source_roots(df: DataFrame) -> set[str]:
-    """Root folders of the files that ``df`` reads, partition folders left out."""
-    try:
-        files = df.inputFiles()
-    except Exception as exc:
-        raise PartitionSpecError(f"the location of the source can't be determined: {exc}") from exc
+    """The paths that the tables and datasets behind ``df`` are read from.
+
+    They come from the plan, so no file is listed.
+    """
     roots = set()
-    for folder in {f.rsplit("/", 1)[0] for f in files}:
-        while "=" in folder.rsplit("/", 1)[-1]:
-            folder = folder.rsplit("/", 1)[0]
-        roots.add(_place(unquote(folder)))
-    return roots
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.getClass().getSimpleName() == "HiveTableRelation":
+            roots.add(leaf.tableMeta().location().toString())
+        elif leaf.getClass().getSimpleName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                paths = relation.location().rootPaths().iterator()
+                while paths.hasNext():
+                    roots.add(paths.next().toString())
+    return {_place(root) for root in roots}
 
 
 def check_target(spark: SparkSession, df: DataFrame, target: str,
@@ -168,11 +173,12 @@ def snapshot_path(root: str, table: str, run_date: dt.date | str | None,
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, table_root: str, table: str,
-                     key: str, date_column: str = SNAPSHOT_COLUMN) -> None:
+                     key: str, date_column: str = SNAPSHOT_COLUMN, replaced: str | None = None) -> None:
     """Refuse a snapshot whose columns change type, or whose key differs, from the newest
-    existing day of the table. Added columns are fine: older days read them as null."""
+    existing day of the table, the ``replaced`` day left out. Added columns are fine: older
+    days read them as null."""
     days = sorted(e for e in (x.name for x in fs.list_dir(spark, table_root) if x.is_dir)
-                  if e.startswith(date_column + "="))
+                  if e.startswith(date_column + "=") and e != replaced)
     if not days:
         return
     newest = f"{table_root.rstrip('/')}/{days[-1]}"
@@ -205,8 +211,9 @@ def check_snapshot(df: DataFrame, root: str, table: str, key: str,
             f"source of {table} has its own {date_column!r} column, "
             "which the snapshot folder would shadow; pass another date_column"
         )
-    check_target(spark, df, snapshot_path(root, table, run_date, date_column), allow_dated=True, key=name)
-    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column)
+    day = snapshot_path(root, table, run_date, date_column)
+    check_target(spark, df, day, allow_dated=True, key=name)
+    check_compatible(spark, df, f"{root.rstrip('/')}/{table}", table, name, date_column, day.rsplit("/", 1)[-1])
     return name
 
 

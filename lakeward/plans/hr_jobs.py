@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.partitioning import (
-    SNAPSHOT_COLUMN, run_date_text, snapshot_path, validate_partition_key, write_partitioned, write_snapshot,
+    SNAPSHOT_COLUMN, check_snapshot, check_target, run_date_text, snapshot_path, validate_partition_key,
+    write_partitioned, write_snapshot,
 )
 from lakeward.plans.register import REGISTER_SCHEMA, register_dataset, register_day
 from lakeward.session import unique_name, work_dir
@@ -44,10 +45,12 @@ def attach_hr_sources(spark: SparkSession, tables_dir: str) -> tuple[SourceTable
     return HR_SOURCES
 
 
-def _validated(spark: SparkSession, sources) -> list[tuple[SourceTable, DataFrame, str]]:
+def _validated(spark: SparkSession, sources, check) -> list[tuple[SourceTable, DataFrame, str]]:
+    """Every source with its exact key, after ``check`` has refused none of them."""
     out = []
     for s in sources:
         df = scan_table(spark, s.database, s.table)
+        check(s, df)
         out.append((s, df, validate_partition_key(df, s.key)))
     return out
 
@@ -65,7 +68,8 @@ def run_overwrite(spark: SparkSession, sources, root: str, database: str) -> Dat
     Every source is validated before anything is written; the tables are then written as
     concurrent jobs.
     """
-    checked = _validated(spark, sources)
+    checked = _validated(spark, sources, lambda s, df: check_target(
+        spark, df, f"{root.rstrip('/')}/{s.table}", allow_dated=False, key=validate_partition_key(df, s.key)))
     _each(checked, lambda s, df, key: write_partitioned(df, f"{root.rstrip('/')}/{s.table}", key))
     rows = [register_dataset(spark, f"{root.rstrip('/')}/{s.table}", database, s.table,
                              hint=df.schema, written_schema=df.schema)
@@ -82,7 +86,7 @@ def run_snapshot(spark: SparkSession, sources, root: str, database: str,
     registered tables, which are partitioned by (date, key), with every day visible.
     """
     day = run_date_text(run_date)
-    checked = _validated(spark, sources)
+    checked = _validated(spark, sources, lambda s, df: check_snapshot(df, root, s.table, s.key, day))
     _each(checked, lambda s, df, key: write_snapshot(df, root, s.table, key, day))
     rows = [register_day(spark, snapshot_path(root, s.table, day), database, s.table, df.schema)
             for s, df, _ in checked]

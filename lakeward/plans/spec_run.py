@@ -8,8 +8,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeward import fs
@@ -135,23 +134,21 @@ def run_specs(spark: SparkSession, specs: list[Spec], base: str,
     for s in sorted((s for s in specs if s.status == "ready"),
                     key=lambda s: (s.run_order, s.spec_id)):
         source = spark.table(qualified(s.database_name, s.table_name))
-        obs = Observation(f"spec_{s.spec_id}")
-        observed = source.observe(obs, F.count(F.lit(1)).alias("rows"))
         target = target_of(base, s)
         root = target.rsplit("/", 1)[0]
         if s.layout == "overwrite":
-            write_partitioned(observed, target, s.key)
+            write_partitioned(source, target, s.key)
             register_dataset(spark, target, _database_for(s.target_bucket), s.table_name,
                              source.schema, written_schema=source.schema)
             written = target
         elif s.layout == "snapshot":
-            written = write_snapshot(observed, root, s.table_name, s.key, day)
+            written = write_snapshot(source, root, s.table_name, s.key, day)
             register_day(spark, written, _database_for(s.target_bucket), s.table_name, source.schema)
         else:
             publish_partitioned(spark, s.database_name, s.table_name, root, s.key, day,
-                                source=observed)
+                                source=source)
             written = snapshot_path(root, s.table_name, day)
-        s.rows = int(obs.get["rows"])
+        s.rows = spark.read.parquet(written).count()  # from the footers of the written files
         s.partitions = _partition_count(spark, written)
         s.status = "written"
     rows = [(int(s.spec_id), s.status, s.rows, s.partitions, s.reason) for s in specs]

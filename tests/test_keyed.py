@@ -76,3 +76,9 @@ def test_upsert_leaves_other_target_rows_alone(spark):
     target = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e")], "k int, v string")
     merged = upsert_by_key(target, spark.createDataFrame([(2, "new"), (3, "more")], "k int, v string"), "k")
     assert sorted(map(tuple, merged.collect()), key=str) == [(1, "c"), (1, "d"), (2, "new"), (3, "more"), (None, "a"), (None, "b")]
+
+
+def test_rows_with_maps_can_be_upserted(spark):
+    rows = lambda *r: spark.createDataFrame(r, "id int, at int, m map<string,int>")
+    found = upsert_by_key(rows((1, 1, {"a": 1}), (2, 1, None)), rows((2, 5, {"b": 2}), (2, 4, {"c": 3}), (3, 1, {})), "id", ["at"])
+    assert sorted((r["id"], r["m"]) for r in found.collect()) == [(1, {"a": 1}), (2, {"b": 2}), (3, {})]

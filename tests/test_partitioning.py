@@ -10,6 +10,7 @@ from lakeward.operators.partitioning import (
     PUBLISHED_SUFFIX, PartitionSpecError, partition_folder_name, partition_key_last,
     publish_partitioned, write_partitioned, write_snapshot,
 )
+from lakeward.plans.hr_jobs import SourceTable, run_snapshot
 from lakeward.plans.register import RegistrationError, register_dataset, register_tables
 from lakeward.sources.catalog import qualified
 
@@ -167,3 +168,35 @@ def test_second_day_may_differ_in_nullability_only(spark, tmp):
     for day in ("2024-01-01", "2024-01-02"):
         write_snapshot(df, tmp, "t", "k", day)
     assert spark.read.parquet(f"{tmp}/t").count() == 8
+
+
+def test_targets_beside_the_source_are_accepted(spark, tmp):
+    _keyed(spark).write.parquet(f"{tmp}/lake/orders.parquet")
+    write_partitioned(spark.read.parquet(f"{tmp}/lake/orders.parquet"), f"{tmp}/lake/out", "k")
+    file = next(f for f in os.listdir(f"{tmp}/lake/orders.parquet") if f.endswith(".parquet"))
+    write_partitioned(spark.read.parquet(f"{tmp}/lake/orders.parquet/{file}"), f"{tmp}/lake/one", "k")
+    write_snapshot(_keyed(spark), tmp, "t", "k", "2024-01-01")
+    carried = spark.read.schema("id int, k string").parquet(f"{tmp}/t/date=2024-01-01")
+    write_snapshot(carried, tmp, "t", "k", "2024-01-02")
+    assert spark.read.parquet(f"{tmp}/t").count() == 2 * len(KEYS)
+    with pytest.raises(PartitionSpecError):
+        write_snapshot(carried, tmp, "t", "k", "2024-01-01")
+
+
+def test_the_only_day_can_be_corrected_to_another_type(spark, tmp):
+    write_snapshot(_keyed(spark), tmp, "t", "k", "2024-01-01")
+    retyped = _keyed(spark).withColumn("id", F.col("id").cast("string"))
+    write_snapshot(retyped, tmp, "t", "k", "2024-01-01")
+    with pytest.raises(PartitionSpecError):
+        write_snapshot(_keyed(spark), tmp, "t", "k", "2024-01-02")
+
+
+def test_no_table_is_written_when_one_is_refused(spark, tmp):
+    spark.sql("CREATE DATABASE IF NOT EXISTS twotables")
+    for name in ("a", "b"):
+        _keyed(spark).write.mode("overwrite").saveAsTable(f"twotables.{name}")
+    sources = [SourceTable("twotables", "a", "k"), SourceTable("twotables", "b", "k")]
+    write_snapshot(_keyed(spark).withColumn("id", F.lit("x")), tmp, "b", "k", "2024-01-01")
+    with pytest.raises(PartitionSpecError):
+        run_snapshot(spark, sources, tmp, "twotables_out", "2024-01-02")
+    assert not os.path.exists(f"{tmp}/a")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.ordered import running_sum
 from lakeward.functions.text import normalize_year_month, strip_space
+from lakeward.functions.versions import valid_versions
 from lakeward.session import read_table
 
 
@@ -218,3 +219,46 @@ WITH c AS (
          (SELECT count(*) FROM (SELECT DISTINCT * FROM enrollments)))
 SELECT table_name, rows, distinct_rows, rows - distinct_rows AS duplicate_rows FROM c
 """
+
+
+def company_versions_of_changes(changes: DataFrame, companies: DataFrame) -> DataFrame:
+    """The company version valid on each change's effective date, and why there is none.
+
+    Codes are compared without surrounding spaces and case. Returns change_id, company_sk,
+    company_name and status: ``no_code``, ``unknown_code`` (no such company), ``no_version``
+    (none valid that day) or ``found``. Repeated changes count once. Changes and versions are
+    merged in time order, so a company with many changes is spread over several tasks.
+    """
+    code = lambda c: F.nullif(F.translate(F.trim(c), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), F.lit(""))
+    versions = companies.select(code(F.col("companycode")).alias("k"), F.col("valid_from").alias("since"),
+                                F.col("valid_to").alias("until"), F.col("company_sk").alias("version"))
+    points = changes.dropDuplicates(["change_id"]).select(
+        code(F.col("companycode")).alias("k"), F.col("effective_on").alias("at"), F.col("change_id").alias("point"))
+    known = versions.select("k").distinct().withColumn("known", F.lit(True))
+    points = points.join(known, "k", "left")
+    without = points.where("known is null").select(
+        F.col("point").alias("change_id"), F.lit(None).cast("long").alias("company_sk"), F.lit(None).cast("string").alias("company_name"),
+        F.when(F.col("k").isNull(), "no_code").otherwise("unknown_code").alias("status"))
+    found = valid_versions(points.where("known").drop("known"), versions)
+    names = companies.select(F.col("company_sk").alias("version"), "company_name")
+    return found.join(names, "version", "left").select(
+        F.col("point").alias("change_id"), F.col("version").alias("company_sk"), "company_name",
+        F.when(F.col("version").isNull(), "no_version").otherwise("found").alias("status")).unionByName(without)
+
+
+def division_changes_company_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company version of every division change on its effective date."""
+    return company_versions_of_changes(*[read_table(spark, tables_dir, t) for t in ("division_changes", "dimcompany")])
+
+
+CHANGE_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT change_id, effective_on, nullif(upper(trim(companycode, ' ')), '') AS k FROM division_changes),
+d AS (SELECT *, nullif(upper(trim(companycode, ' ')), '') AS k FROM dimcompany),
+m AS (SELECT c.change_id, d.company_sk, d.company_name,
+        row_number() OVER (PARTITION BY c.change_id ORDER BY d.valid_from DESC, d.company_sk DESC) AS nth
+      FROM c JOIN d ON c.k = d.k AND d.valid_from <= c.effective_on AND (d.valid_to IS NULL OR d.valid_to > c.effective_on))
+SELECT c.change_id, m.company_sk, m.company_name,
+  CASE WHEN c.k IS NULL THEN 'no_code' WHEN c.k NOT IN (SELECT k FROM d WHERE k IS NOT NULL) THEN 'unknown_code'
+       WHEN m.change_id IS NULL THEN 'no_version' ELSE 'found' END AS status
+FROM c LEFT JOIN m ON c.change_id = m.change_id AND m.nth = 1
+"""

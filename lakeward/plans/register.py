@@ -103,7 +103,8 @@ def register_dataset(
     return table, part_cols, partitions
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Folder of a catalog table, or null if there is no such table."""
     if not spark.catalog.tableExists(name):
         return None
     rows = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").collect()
@@ -121,6 +122,37 @@ def _partition_specs(folders: list[str]) -> list[str]:
     return [f"PARTITION ({', '.join(f'{quote_ident(c)}={value(v)}' for c, v in own)})" for own in pairs]
 
 
+def _add_columns(spark: SparkSession, name: str, table: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that the table lacks; refuse those that change their type."""
+    before = {f.name.lower(): f.dataType.simpleString() for f in spark.table(name).schema.fields}
+    changed = [f.name for f in schema.fields
+               if before.get(f.name.lower(), f.dataType.simpleString()) != f.dataType.simpleString()]
+    if changed:
+        raise RegistrationError(f"cannot register {table}: columns {changed} change their type")
+    added = T.StructType([f for f in schema.fields if f.name.lower() not in before])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(added)})")
+
+
+def drop_partitions(spark: SparkSession, name: str, partitions: list[str]) -> None:
+    """Take partitions, named as SHOW PARTITIONS does, out of an external table; files stay."""
+    for k in range(0, len(partitions), PARTITIONS_PER_STATEMENT):
+        specs = _partition_specs(partitions[k:k + PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+
+
+def _align_partitions(spark: SparkSession, name: str, there: dict[str, str], listed: set[str]) -> tuple[int, int]:
+    """Make the ``listed`` partitions those that are ``there``, by name and folder; (added, removed)."""
+    gone, new = sorted(listed - there.keys()), sorted(there.keys() - listed)
+    drop_partitions(spark, name, gone)
+    for k in range(0, len(new), PARTITIONS_PER_STATEMENT):
+        own = new[k:k + PARTITIONS_PER_STATEMENT]
+        places = [there[p].replace("\\", "\\\\").replace("'", "\\'") for p in own]
+        specs = [f"{spec} LOCATION '{place}'" for spec, place in zip(_partition_specs(own), places)]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    return len(new), len(gone)
+
+
 def register_day(
     spark: SparkSession, day_folder: str, database: str, table: str, schema: T.StructType,
 ) -> tuple[str, list[str], int]:
@@ -133,36 +165,64 @@ def register_day(
     """
     folder, day = day_folder.rstrip("/").rsplit("/", 1)
     name = qualified(database, table)
-    if _table_location(spark, name) != fs.qualify(spark, folder):
+    if table_location(spark, name) != fs.qualify(spark, folder):
         return register_dataset(spark, folder, database, table, schema)
     keys = [day.split("=", 1)[0], *partition_columns_of(spark, day_folder)]
     known = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     if [c.lower() for c in keys] != [c.lower() for c in known]:
         raise RegistrationError(f"cannot register {table}: the new day is partitioned by {keys}, the table by {known}")
-    before = {f.name.lower(): f.dataType.simpleString() for f in spark.table(name).schema.fields}
-    changed = [f.name for f in schema.fields
-               if before.get(f.name.lower(), f.dataType.simpleString()) != f.dataType.simpleString()]
-    if changed:
-        raise RegistrationError(f"cannot register {table}: columns {changed} change their type")
-    added = T.StructType([f for f in schema.fields if f.name.lower() not in before])
-    if added.fields:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(added)})")
-
+    _add_columns(spark, name, table, schema)
     there = {f"{day}/{e.name}": e.path for e in fs.list_dir(spark, day_folder) if e.is_dir and "=" in e.name}
-    listed = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name} {_partition_specs([day])[0]}").collect()]
-    gone, new = [p for p in listed if p not in there], sorted(there.keys() - set(listed))
-    for k in range(0, len(gone), PARTITIONS_PER_STATEMENT):
-        specs = _partition_specs(gone[k:k + PARTITIONS_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
-    for k in range(0, len(new), PARTITIONS_PER_STATEMENT):
-        own = new[k:k + PARTITIONS_PER_STATEMENT]
-        places = [there[p].replace("\\", "\\\\").replace("'", "\\'") for p in own]
-        specs = [f"{spec} LOCATION '{place}'" for spec, place in zip(_partition_specs(own), places)]
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name} {_partition_specs([day])[0]}").collect()}
+    _align_partitions(spark, name, there, listed)
     spark.catalog.refreshTable(name)
     return table, known, spark.sql(f"SHOW PARTITIONS {name}").count()
 
 
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> dict[str, str]:
+    """Path of every partition folder ``depth`` levels down, by its name below ``folder``."""
+    found = {"": folder}
+    for _ in range(depth):
+        found = {f"{name}/{e.name}".lstrip("/"): e.path for name, path in found.items()
+                 for e in fs.list_dir(spark, path) if e.is_dir and "=" in e.name and not e.name.startswith(("_", "."))}
+    return found
+
+
+def _refresh_table(spark: SparkSession, folder: str, database: str, table: str, hint: T.StructType | None) -> tuple[str, int, int, int]:
+    name = qualified(database, table)
+    if table_location(spark, name) != fs.qualify(spark, folder):
+        partitions = register_dataset(spark, folder, database, table, hint)[2]
+        return table, partitions, partitions, 0
+    known = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    keys = partition_columns_of(spark, folder)
+    if keys and [c.lower() for c in keys] != [c.lower() for c in known]:
+        raise RegistrationError(f"cannot refresh {table}: its files are partitioned by {keys}, the table by {known}")
+    there = _partition_folders(spark, folder, len(known)) if known else {}
+    listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} if known else set()
+    # One run writes all files of a day, or of an undated table, with one schema.
+    written = {p.split("/")[0] if len(known) > 1 else "": path for p, path in sorted(there.items()) if len(known) == 1 or p not in listed}
+    for path in written.values() if known else [folder]:
+        _add_columns(spark, name, table, spark.read.parquet(path).schema)
+    added, removed = _align_partitions(spark, name, there, listed)
+    spark.catalog.refreshTable(name)
+    return table, len(there), added, removed
+
+
+def refresh_catalog(spark: SparkSession, root: str, database: str, hints: dict[str, T.StructType] | None = None) -> DataFrame:
+    """Bring the tables of ``database`` in line with the datasets written under ``root``.
+
+    Partition folders are compared with the catalog in both directions: new ones become visible,
+    vanished ones are taken out. New columns are added to their table, new folders registered as
+    tables, with the column types of ``hints`` for their partition keys. No file of a day that is
+    registered already is read. A column that changes its type, or another partition key, raises
+    an error that names the table. Returns table_name, partitions, added and removed; refreshing
+    again adds and removes nothing.
+    """
+    folders = [e for e in fs.list_dir(spark, root) if e.is_dir and not e.name.startswith(("_", "."))]
+    rows = [_refresh_table(spark, e.path, database, e.name, (hints or {}).get(e.name)) for e in sorted(folders, key=lambda e: e.name)]
+    return spark.createDataFrame(rows, "table_name string, partitions long, added long, removed long")
+
+
 def register_tables(
     spark: SparkSession, root: str, database: str,
     hints: dict[str, T.StructType] | None = None, tables: list[str] | None = None,

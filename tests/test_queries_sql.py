@@ -24,6 +24,7 @@ CASES = [
     (hr.late_division_changes, hr.LATE_CHANGES_SQL),
     (hr.companycode_variants, hr.CODE_VARIANTS_SQL),
     (hr.company_version_check, hr.VERSION_CHECK_SQL),
+    (hr.division_changes_company_versions, hr.CHANGE_VERSIONS_SQL),
     (hr.exact_duplicate_rows_audit, hr.DUPLICATE_ROWS_SQL),
     (partitions.partition_key_cardinality, partitions.KEY_CARDINALITY_SQL),
     (partitions.partition_folder_names, partitions.FOLDER_NAMES_SQL),

@@ -4,7 +4,7 @@ A line that many different documents of one host repeat is page furniture: a ban
 licence line, a share button. Such lines are removed, and a document that has little left
 without them is rejected. Documents that copy one another also repeat their lines; those are
 work for deduplication, so each group of near copies counts as one document. Near copies are
-told by what a document has besides its common lines.
+told by what a document has besides its common lines and small changes of such lines.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: A line is furniture when over this many different documents of a host have it.
 MAX_DOCS_PER_HOST = 50
-#: A document with a smaller share of words outside common lines is compared as a whole.
-MIN_OWN_SHARE = 0.1
+#: A document with this share of its words outside common lines is told by those. With less, lines
+#: that are common ones with small changes are left out first.
+OWN_SHARE = 0.5
+#: If fewer words than this are left then, it is a near copy, compared as a whole.
+MIN_FRESH_WORDS = 10
 #: Words in a row that near copies are compared by.
 SHINGLE = 3
 #: Masks that each give the shingle hashes another order. Near copies nearly always agree on
@@ -79,24 +82,51 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _signed_lines(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """(host, text_key, lines) of the texts in ``common``, one row of each.
+
+    A line has its number of words, whether it is common, and its first and last shingle in each
+    of ``ORDERS``.
+    """
+    held = common.groupBy("host", "text_key").agg(F.min(ROW_KEY).alias(ROW_KEY), F.collect_list("line").alias("common"))
+    words = lambda x: F.struct(_line_key(x).alias("key"), _words(x).alias("words"))
+    shingles = lambda own: F.transform(own, lambda w, i: F.xxhash64(w, *[F.get(own, i + k) for k in range(1, SHINGLE)]))
+    hashed = lambda x: F.struct(F.array_contains("common", x["key"]).alias("common"), F.size(x["words"]).alias("words"), shingles(x["words"]).alias("h"))
+    reordered = lambda h, mask: F.transform(h, lambda x: x.bitwiseXOR(F.lit(mask)))
+    order = lambda x: F.struct(x["common"].alias("common"), x["words"].alias("words"), F.array(*[reordered(x["h"], m) for m in ORDERS]).alias("h"))
+    ends = lambda x: F.struct(x["common"].alias("common"), x["words"].alias("words"), F.transform(x["h"], F.array_min).alias("low"),
+                              F.transform(x["h"], F.array_max).alias("high"))
+    lines = F.filter(F.transform(F.split("text", "\n"), words), lambda x: F.size(x["words"]) > 0)
+    for step in (hashed, order, ends):
+        lines = F.transform(lines, step)
+    return texts.select(ROW_KEY, "text").join(held, ROW_KEY).select("host", "text_key", lines.alias("lines"))
+
+
 def _copy_keys(texts: DataFrame, common: DataFrame) -> DataFrame:
     """(host, text_key, copy_keys) of the texts in ``common``: a key for each of ``ORDERS``.
 
-    They are taken from the lines that are not common, so two pages with the same banner
-    stay apart. A text with hardly any such line is a copy with small changes, or nothing
-    but furniture, and its keys are taken from all of it.
+    They are taken from the lines that are not common, so pages with the same banner stay
+    apart. Copies with small changes have hardly any line of their own that isn't a changed
+    common one; their keys are taken from the whole text.
     """
-    held = common.groupBy("host", "text_key").agg(F.collect_list("line").alias("__common"))
-    own = F.flatten(F.transform(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__common", _line_key(x))), _words))
-    shingle = lambda w, i: F.xxhash64(w, *[F.get("__words", i + k) for k in range(1, SHINGLE)])
-    reordered = lambda mask: F.transform("__hashes", lambda h: h.bitwiseXOR(F.lit(mask)))
-    return (
-        texts.join(held, ["host", "text_key"]).withColumn("__all", _words(F.col("text"))).withColumn("__own", own)
-        .withColumn("__words", F.when(F.size("__own") >= MIN_OWN_SHARE * F.size("__all"), F.col("__own")).otherwise(F.col("__all")))
-        .withColumn("__hashes", F.transform("__words", shingle))
-        .select("host", "text_key", F.array(*[F.xxhash64(F.array_min(x), F.array_max(x)) for x in map(reordered, ORDERS)]).alias("copy_keys"))
-        .groupBy("host", "text_key").agg(F.first("copy_keys").alias("copy_keys"))
+    number = lambda lines: F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
+    end = lambda lines, name, k: F.transform(lines, lambda x: x[name][k])
+    keys = lambda lines: F.array(*[F.xxhash64(F.array_min(end(lines, "low", k)), F.array_max(end(lines, "high", k))) for k in range(len(ORDERS))])
+    own = F.filter("lines", lambda x: ~x["common"])
+    signed = _signed_lines(texts, common).withColumn("told", number(own) >= OWN_SHARE * number(F.col("lines"))).select(
+        "host", "text_key", F.when(F.col("told"), keys(own)).otherwise(keys(F.col("lines"))).alias("keys"),
+        F.when(~F.col("told"), F.col("lines")).alias("lines")).checkpoint()
+
+    lines = signed.select("host", "text_key", F.posexplode("lines").alias("nth", "x")).select("host", "text_key", "nth", "x.*")
+    usual = lines.where("common").select("host", F.posexplode("low").alias("k", "first")).distinct().withColumn("changed", F.lit(True))
+    fresh = (
+        lines.where("not common").select("*", F.posexplode("low").alias("k", "first")).join(usual, ["host", "k", "first"], "left")
+        .groupBy("host", "text_key", "nth").agg(F.max("changed").alias("changed"), *[F.first(c).alias(c) for c in ("words", "low", "high")])
+        .where("changed is null").groupBy("host", "text_key").agg(F.sum("words").alias("words"), F.array(*[
+            F.xxhash64(F.min(F.col("low")[k]), F.max(F.col("high")[k])) for k in range(len(ORDERS))]).alias("fresh"))
+        .where(F.col("words") >= MIN_FRESH_WORDS).drop("words")
     )
+    return signed.join(fresh, ["host", "text_key"], "left").select("host", "text_key", F.coalesce("fresh", "keys").alias("copy_keys"))
 
 
 def furniture_lines(texts: DataFrame, common: DataFrame, max_docs_per_host: int) -> DataFrame:
@@ -128,11 +158,12 @@ def judge_quality(docs: DataFrame, host: str = "source", max_docs_per_host: int
 
     line = lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"))
     placed = (
-        own.select("host", "text_key", F.explode(F.transform(F.split("text", "\n"), line)).alias("own"))
-        .select("host", "text_key", "own.*").where("words > 0")
+        own.select("host", "text_key", ROW_KEY, F.explode(F.transform(F.split("text", "\n"), line)).alias("own"))
+        .select("host", "text_key", ROW_KEY, "own.*").where("words > 0")
     )
     # Exact copies collapse here: a row for each line of each different text of a host.
-    lines = placed.groupBy("host", "text_key", "line").agg(F.max("words").alias("words"))
+    lines = placed.groupBy("host", "text_key", "line").agg(
+        F.max("words").alias("words"), F.min(ROW_KEY).alias(ROW_KEY))
     repeated = lines.groupBy("host", "line").count().where(F.col("count") > max_docs_per_host).select("host", "line")
     common = lines.join(repeated, ["host", "line"]).checkpoint()
     furniture = furniture_lines(own, common, max_docs_per_host)

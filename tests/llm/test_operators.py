@@ -131,6 +131,27 @@ def test_furniture_is_told_by_the_number_of_different_documents(spark):
     assert all(kept[i]["text"] == t for i, t, _ in few)
 
 
+@pytest.mark.parametrize("own_words", [15, 60])
+def test_pages_that_are_nearly_all_furniture_are_rejected(spark, own_words):
+    shared = "\n".join(_text(20) for _ in range(10))  # made-up navigation and notices
+    pages = [(i, f"{shared}\n{_text(own_words)}", "h") for i in range(120)]
+    found = _by_id(quality.judge_quality(spark.createDataFrame(pages, "doc_id long, text string, source string")))
+    assert not any(r["kept"] for r in found.values())
+
+
+def test_quality_counts_match_brute_force(docs):
+    found = _by_id(quality.judge_quality(docs))
+    for i, t in ROWS:
+        w, t = re.findall(r"[^\x20\x09-\x0D]+", t or ""), t or ""
+        windows = Counter(tuple(w[k:k + 8]) for k in range(len(w) - 7))
+        repeated = {k + j for k in range(len(w) - 7) if windows[tuple(w[k:k + 8])] > 1 for j in range(8)}
+        lines = [x for x in t.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), len(repeated))
+        r = found[i]
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
+        assert r["base_failed"] == (len(w) < 20 or 100 * len(repeated) > 30 * len(w))
+
+
 def test_contamination_matches_brute_force(spark, docs, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     grams = defaultdict(set)

@@ -20,6 +20,9 @@ from lakeward.session import read_table
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)/?>|[^<]+|<""", re.S)
+#: The same without regard to quotes, for pages in which one is never closed.
+_LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|[^<]+|<", re.S)
+_MARKUP = re.compile(r"<[/!?a-zA-Z]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -37,9 +40,21 @@ NAME_EVIDENCE = dict.fromkeys("article content entry main post story".split(), 1
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer form gdpr header login masthead menu nav navbar navigation newsletter notice pagination popup promo promotion "
     "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split(), -4.0)
+#: Names such as has-comments or content-sidebar-wrap tell what else is there, not what the element is.
+ABOUT_OTHERS, AROUND_OTHERS = frozenset(("has", "with", "no")), frozenset(("wrap", "wrapper", "container"))
 NEIGHBOUR_TIE, CONTAINER_TIE = 0.3, 0.4
 
 
+def _name_evidence(names: str) -> list[float]:
+    found = []
+    for name in names.lower().split():
+        words = _WORD.findall(name)
+        own = [NAME_EVIDENCE[w] for w in words if w in NAME_EVIDENCE]
+        if own and words[0] not in ABOUT_OTHERS and not (words[-1] in AROUND_OTHERS and max(own) > 0):
+            found += own
+    return found
+
+
 class _Container:
     __slots__ = ("tag", "parent", "evidence", "hidden", "number")
 
@@ -50,7 +65,7 @@ class _Container:
         if tag == "header" and parent and parent.evidence > 0:
             own = 0.0  # an article's own heading
         if names and tag not in ("html", "body"):
-            found = [NAME_EVIDENCE[w] for w in _WORD.findall(names.lower()) if w in NAME_EVIDENCE]
+            found = _name_evidence(names)
             own = min([own, *found]) if found and min(found) < 0 else max([own, *found])
         # The nearest evidence counts in full, that of outer elements half as much each time.
         self.evidence = own + (parent.evidence * (0.5 if own else 1.0) if parent else 0.0)
@@ -68,7 +83,16 @@ def text_blocks(html: str) -> tuple[list[tuple[str, float, _Container]], int]:
             blocks.append((text, min(1.0, linked / len(text)), here))
         parts, linked = [], 0
 
-    while match := _TOKEN.match(html, position):
+    token = _TOKEN
+    while match := token.match(html, position):
+        if match[0] == "<" and _MARKUP.match(html, position):
+            # Without an end, every further tag would be searched to the end of the page again.
+            if html.find(">", position) < 0:
+                parts.append("" if here.hidden else unescape(html[position:]))
+                break
+            if token is _TOKEN:
+                token = _LOOSE_TOKEN
+                continue
         position = match.end()
         tag = match[2]
         if tag is None:
@@ -86,11 +110,7 @@ def text_blocks(html: str) -> tuple[list[tuple[str, float, _Container]], int]:
             continue
         if tag in INLINE:
             in_link = int(not match[1]) if tag == "a" else in_link
-            if match[1] or not match[3]:
-                continue
-            names = _NAMES.search(match[3])
-            if not names:
-                continue
+            continue
         close()
         if match[1]:
             node = here

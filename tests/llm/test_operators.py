@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -280,3 +281,21 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(page) == "Fish & chips\nFirst bold part.\nSecond part.\nLast."
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == ""
     assert main_text.main_text("<div><p>" + "Plain words only. " * 20 + "</div>") == ("Plain words only. " * 20).strip()
+
+
+def test_inline_elements_and_layout_names_keep_paragraphs_whole(spark):
+    words = "Plain words make a sentence of the article here. " * 3
+    page = f"""<div class="content-sidebar-wrap"><div class="post has-comments"><p>Hello <span class="hl">big</span> world,
+    see <a class="ref share" href=x>this</a> one. {words}</p><p>{words}</p></div></div>"""
+    want = f"Hello big world, see this one. {words}".strip() + "\n" + words.strip()
+    assert main_text.main_text(page) == want
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (None, None, None, "x"), (2, "v", "", "x")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
+    assert sorted((str(r["page_id"]), r["text"]) for r in found) == [("1", want), ("1", want), ("2", ""), ("None", "")]
+
+
+def test_broken_markup_takes_linear_time():
+    for broken in ("<a href=\"x>word ", "<b title='", "<p "):
+        began = time.process_time()
+        main_text.main_text("<p>First words.</p>" + broken * 30_001)
+        assert time.process_time() - began < 20

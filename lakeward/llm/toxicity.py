@@ -184,11 +184,12 @@ class ToxicityNetwork:
 
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability of being toxic for each text: that of its worst window."""
-        worst = np.full(len(bounds) - 1, self.p["base"][0], np.float32)
+        worst = np.full(len(bounds) - 1, -np.inf, np.float32)
         words = Words(data, bounds)
         if len(words.starts):
             text, starts, sizes = text_windows(words.offsets)
-            np.maximum.at(worst, text, np.where(np.isfinite(worst[text]), self.window_logits(words, starts, sizes), -9))
+            np.maximum.at(worst, text, self.window_logits(words, starts, sizes))
+        worst[np.diff(words.offsets) == 0] = self.p["base"][0]  # there is nothing to read
         return _sigmoid(worst.astype(np.float64))
 
 

@@ -299,3 +299,30 @@ def test_broken_markup_takes_linear_time():
         began = time.process_time()
         main_text.main_text("<p>First words.</p>" + broken * 30_001)
         assert time.process_time() - began < 20
+
+
+def test_toxicity_gradients_match_differences():
+    rng = np.random.default_rng(4)
+    network = toxicity.ToxicityNetwork(np.arange(3, dtype=np.uint64))
+    inputs = rng.standard_normal((6, 5, 2 * toxicity.WIDTH)).astype(np.float32)
+    mask = (np.arange(6)[:, None] < np.array([6, 1, 3, 4, 6])).astype(np.float32)
+    slope = rng.standard_normal(5).astype(np.float32)
+    found, into = network.gradients(network.forward(inputs, mask, keep=True)[1], slope)
+    value = lambda x: float(slope.astype(float) @ network.forward(x, mask)[0].astype(float))
+    for name, gradient in found.items():
+        old, way = network.p[name], rng.standard_normal(gradient.shape).astype(np.float32)
+        ends = []
+        for step in (0.01, -0.01):
+            network.p[name] = old + np.float32(step) * way
+            ends.append(value(inputs))
+        network.p[name] = old
+        assert (ends[0] - ends[1]) / 0.02 == pytest.approx(float((gradient * way).sum()), rel=0.03, abs=0.01), name
+    way = rng.standard_normal(inputs.shape).astype(np.float32)
+    assert (value(inputs + 0.01 * way) - value(inputs - 0.01 * way)) / 0.02 == pytest.approx(float((into * way).sum()), rel=0.03, abs=0.01)
+
+
+def test_harmless_texts_are_ranked_too(spark):
+    network = toxicity.train_network([_text(30) + " zzgrub" * (k % 2) for k in range(200)], np.arange(200) % 2)
+    rows = [(k, _text(40)) for k in range(50)] + [(50, None), (51, " ")]
+    found = _by_id(toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), network))
+    assert len({found[k]["score"] for k in range(50)}) == 50 and found[50]["score"] == found[51]["score"]

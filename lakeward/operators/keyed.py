@@ -6,12 +6,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeward.arrow_fs import open_location
+
 # Fixed name carried by every generated product item.
 PRODUCT_NAME = "Testname this is for test"
 PRODUCT_VERSION = 23
@@ -79,7 +80,7 @@ class JsonLinesItemWriter:
         self.folder = folder
 
     def __call__(self, shard: int) -> Callable[[list[str] | None], None]:
-        filesystem, base = pafs.FileSystem.from_uri(self.folder)
+        filesystem, base = open_location(self.folder)
         filesystem.create_dir(base, recursive=True)
         out = filesystem.open_output_stream(f"{base}/items-{shard:05d}.jsonl")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeward.audits.products import dedup_puts
 from lakeward.operators.keyed import PRODUCT_COLUMNS, encode_items, generate_products, upsert_by_key
 from lakeward.session import read_table, work_dir
+from lakeward.sources.item_store import check_stored, store_items, stored_items
 
 PRODUCT_RANGE = (100, 1_000_000)
 
@@ -49,6 +50,43 @@ def encode_tagged_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_items(puts, "put_id", PRODUCT_COLUMNS)
 
 
+def latest_puts(puts: DataFrame) -> DataFrame:
+    """The put with the latest ``put_ts`` of each product, ties to the larger ``put_id``."""
+    row = F.struct(*[F.col(c) for c in puts.columns])
+    known = puts.where(F.col("product_id").isNotNull()).groupBy(F.col("product_id").alias("_k"))
+    return known.agg(F.max_by(row, F.struct("put_ts", "put_id", row)).alias("row")).select("row.*")
+
+
+def product_items(products: DataFrame) -> DataFrame:
+    """(product_id, item) in the store's form, where the name's attribute is ``Name``."""
+    attributes = ["Name" if c == "name" else c for c in PRODUCT_COLUMNS]
+    return encode_items(products.withColumnRenamed("name", "Name"), "product_id", attributes)
+
+
+def export_products(generated: DataFrame, puts: DataFrame, store: str, quarantine_path: str,
+                    batch_size: int = 10_000) -> DataFrame:
+    """Load ``generated`` products into the item store, then the latest put of each product.
+
+    Puts without a product id are written to ``quarantine_path``. Returns the store read back,
+    after checking that it holds exactly what was sent; a missing, surplus or changed item
+    raises :class:`~lakeward.sources.item_store.ItemsDiffer`.
+    """
+    puts.where(F.col("product_id").isNull()).write.mode("errorifexists").parquet(quarantine_path)
+    first, later = product_items(generated), product_items(latest_puts(puts))
+    for items in (first, later):
+        store_items(items, store, batch_size)
+    stored = stored_items(generated.sparkSession, store, "product_id")
+    check_stored(first.join(later, "product_id", "left_anti").unionByName(later), stored, "product_id")
+    return stored
+
+
+def product_item_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed item store after the bulk load and every incoming put."""
+    out = work_dir(spark, "product_items")
+    puts = read_table(spark, tables_dir, "product_puts")
+    return export_products(generate_products(spark, *PRODUCT_RANGE), puts, f"{out}/store", f"{out}/quarantine")
+
+
 PUT_APPLY_SQL = """
 WITH w AS (
   SELECT product_id, version, pro_ver, name, order_id, put_id,
@@ -72,3 +110,13 @@ SELECT put_id, '{' || concat_ws(',',
     CASE WHEN order_id IS NOT NULL THEN '"order_id":{"N":"' || order_id || '"}' END) || '}' AS item
 FROM (SELECT DISTINCT put_id, product_id, version, pro_ver, name, order_id FROM product_puts)
 """
+
+PRODUCT_STORE_SQL = f"""
+SELECT product_id, '{{' || concat_ws(',',
+    '"product_id":{{"N":"' || product_id || '"}}',
+    CASE WHEN version IS NOT NULL THEN '"version":{{"N":"' || version || '"}}' END,
+    CASE WHEN pro_ver IS NOT NULL THEN '"pro_ver":{{"N":"' || pro_ver || '"}}' END,
+    CASE WHEN name IS NOT NULL THEN '"Name":{{"S":' || to_json(name) || '}}' END,
+    CASE WHEN order_id IS NOT NULL THEN '"order_id":{{"N":"' || order_id || '"}}' END) || '}}' AS item
+FROM ({PUT_APPLY_SQL})
+"""

@@ -9,7 +9,6 @@ inventory table already has this shape, which is how very large buckets should b
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward import fs
+from lakeward.arrow_fs import open_location
 from lakeward.functions.text import folder_of, is_json_file, is_json_named, name_of
 
 LISTING_SCHEMA = T.StructType([
@@ -37,14 +37,13 @@ def list_tree(spark: SparkSession, root: str, exclude: list[str] | None = None)
     base = _arrow_base(root)
     if base is None:
         return spark.createDataFrame(_hadoop_walk(spark, root, exclude or []), LISTING_SCHEMA)
-    uri = root if "://" in root else None
-    skip = tuple(_arrow_path(e).rstrip("/") + "/" for e in (exclude or []))
+    skip = tuple(open_location(e)[1] + "/" for e in (exclude or []))
     level, folders = [base], []
     while level:
         folders += level
-        below = _spread(spark, level).mapInPandas(_lister(uri, base, skip, folders=True), "folder string")
+        below = _spread(spark, level).mapInPandas(_lister(root, base, skip, folders=True), "folder string")
         level = [r["folder"] for r in below.collect()]
-    return _spread(spark, folders).mapInPandas(_lister(uri, base, skip, folders=False), LISTING_SCHEMA)
+    return _spread(spark, folders).mapInPandas(_lister(root, base, skip, folders=False), LISTING_SCHEMA)
 
 
 def _spread(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -52,24 +51,12 @@ def _spread(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.createDataFrame([(f,) for f in folders], "folder string").repartition(tasks)
 
 
-def _arrow_path(path: str) -> str:
-    if "://" in path:
-        import pyarrow.fs as pafs
-        return pafs.FileSystem.from_uri(path)[1]
-    return os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
-
-
 def _arrow_base(root: str) -> str | None:
     """Path of ``root`` within its Arrow file system, or None where Arrow cannot open it."""
-    import pyarrow.fs as pafs
-
     try:
-        if "://" in root:
-            filesystem, base = pafs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = pafs.LocalFileSystem(), _arrow_path(root)
+        filesystem, base = open_location(root)
         filesystem.get_file_info(base)
-        return base.rstrip("/")
+        return base
     except (pa.ArrowException, OSError):
         return None
 
@@ -79,13 +66,13 @@ def _row(info, base: str):
     return (info.path[len(base) + 1:], int(info.size or 0), mtime)
 
 
-def _lister(uri: str | None, base: str, skip: tuple, folders: bool):
+def _lister(root: str, base: str, skip: tuple, folders: bool):
     """Task function listing what is directly in each folder: its subfolders or its files."""
     def run(batches):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        filesystem = pafs.FileSystem.from_uri(uri)[0] if uri else pafs.LocalFileSystem()
+        filesystem, _ = open_location(root)
         kind = pafs.FileType.Directory if folders else pafs.FileType.File
         columns = ["folder"] if folders else LISTING_SCHEMA.names
         for batch in batches:

@@ -20,6 +20,7 @@ CASES = [
     (products.approx_hot_products, products.HEAVY_HITTERS_SQL),
     (product_load.product_put_apply, product_load.PUT_APPLY_SQL),
     (product_load.encode_tagged_items, product_load.TAGGED_ITEMS_SQL),
+    (product_load.product_item_export, product_load.PRODUCT_STORE_SQL),
     (hr.year_month_normalization, hr.YEAR_MONTH_SPELLINGS_SQL),
     (hr.late_division_changes, hr.LATE_CHANGES_SQL),
     (hr.companycode_variants, hr.CODE_VARIANTS_SQL),

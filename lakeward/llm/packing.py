@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.batches import ROW_KEY, byte_view, row_key, row_slices
+from lakeward.llm.batches import byte_view, row_slices
 from lakeward.llm.tokens import piece_encoder, tokenizer_text
 from lakeward.session import read_table, shared_dir, work_dir
 
 SEQUENCE_LENGTH = 4096
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
-#: Parts in which the pieces of one length are ranked.
-RANK_PARTS = 128
+#: Pieces of one length that are ranked together, about.
+PIECES_PER_PART = 2000
 
 
 def _exact_pair(lengths: np.ndarray, left: np.ndarray, gap: int) -> list[int]:
@@ -117,28 +117,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
                 own_ids = [view[4 * a:4 * (a + n)].tobytes() for a, n in zip(begin.tolist(), length.tolist())]
                 own = batch.slice(first, last - first).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(2), *map(pa.array, (piece.astype(np.int32), start, length)), pa.array(own_ids, pa.binary())],
-                    ["doc_id", ROW_KEY, "piece", "start", "length", "ids"])
+                    [own.column(0), *map(pa.array, (piece.astype(np.int32), start, length)), pa.array(own_ids, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"])
 
-    pieces = docs.select("doc_id", "text", row_key("doc_id", "text").alias(ROW_KEY))
+    pieces = docs.select("doc_id", "text")
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    # Parquet, unlike a checkpoint, lets the counts below leave the ids unread.
+    # Parquet, unlike a checkpoint, lets the counts below leave the ids unread. The written number tells repeated rows apart.
     folder = work_dir(spark, "pieces")
     pieces.mapInArrow(
-        cut, f"doc_id {kind}, {ROW_KEY} long, piece int, start long, length long, ids binary"
-    ).withColumn("part", F.pmod(ROW_KEY, F.lit(RANK_PARTS))).write.option("compression", "zstd").parquet(folder)
+        cut, f"doc_id {kind}, piece int, start long, length long, ids binary"
+    ).withColumn("number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.parquet(folder)
 
-    fill = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     counts = np.zeros(sequence_length + 1, np.int64)
-    for length, n in fill.groupBy("length").agg(F.sum("n")).collect():
+    of_length = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("alike")).checkpoint()  # a row per length
+    for length, n in of_length.collect():
         counts[length] = n
     places = _places(plan_sequences(counts, sequence_length), sequence_length)
     keys = (places[:, 0] << 44) + places[:, 1]
 
+    parts = F.ceil(F.col("alike") / PIECES_PER_PART)
+    pieces = pieces.join(F.broadcast(of_length), "length").withColumn("part", F.pmod(F.xxhash64("number"), parts))
+    fill = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     ahead = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = fill.select("length", "part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("before"))
-    own = Window.partitionBy("length", "part").orderBy(ROW_KEY, "piece")
+    own = Window.partitionBy("length", "part").orderBy("number")
     ranked = pieces.withColumn("rank", F.row_number().over(own) - 1).join(before, ["length", "part"])
 
     @F.pandas_udf("sequence_id long, offset long")

@@ -282,46 +282,49 @@ def _merged(spans: np.ndarray, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HOT_CONTEXTS) -> DataFrame:
+_COUNTS = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HOT_CONTEXTS, counts: bool = True) -> DataFrame:
     """Cut every byte out that a ``length``-byte string covers which also starts elsewhere.
 
     "Elsewhere" is any other place in any text, the same one included; strings never cross
     texts, may overlap, and are judged on the texts as they came. Returns all columns of
     ``docs`` with ``text`` cut (a character cut in two goes altogether), and ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` (of the remaining
-    bytes). A null text counts as empty and stays null; copies lose everything from
-    ``length`` bytes on.
+    bytes), which replace columns of the same names unless ``counts`` is off. A null text counts
+    as empty and stays null; copies lose everything from ``length`` bytes on.
     """
     spans = repeated_spans(docs, length, hot_contexts)
     joined = docs.withColumn("__text_key", F.xxhash64("text")).join(
-        spans.withColumnRenamed("text_key", "__text_key"), "__text_key", "left").drop("__text_key")
-    added = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
-    names = [c for c in docs.columns if c not in dict(added)]
+        spans.toDF("__text_key", "__spans"), "__text_key", "left").drop("__text_key")
+    added = _COUNTS if counts else {}
+    names = [c for c in docs.columns if c.lower() not in added]
 
     def cut(batches):
         for batch in batches:
-            texts, found = batch.column("text"), batch.column("spans")
-            kept, counts = [], []
+            texts, found = batch.column("text"), batch.column("__spans")
+            kept, measured = [], []
             for text, codes in zip(texts, found):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
                 runs = _merged(codes.values.to_numpy(), len(raw)) if codes.is_valid else []
                 edges = [0, *(e for run in runs for e in run), len(raw)]
                 rest = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])) if runs else raw
                 kept.append(rest.decode("utf-8", "ignore") if text.is_valid else None)
-                counts.append((len(raw), len(raw) - len(rest), len(runs), hashlib.sha256(rest).hexdigest()))
+                measured.append((len(raw), len(raw) - len(rest), len(runs), hashlib.sha256(rest).hexdigest()))
             columns = [pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names]
-            columns += [pa.array([row[i] for row in counts], kind) for i, (_, kind) in enumerate(added)]
-            yield pa.RecordBatch.from_arrays(columns, [*names, *dict(added)])
+            columns += [pa.array([row[i] for row in measured], kind) for i, kind in enumerate(added.values())]
+            yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
     schema = joined.select(*names).schema
-    for name, kind in added:
+    for name, kind in added.items():
         schema = schema.add(name, "string" if kind == pa.string() else "long")
-    return joined.select(*names, "spans").mapInArrow(cut, schema)
+    return joined.select(*names, "__spans").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated strings cut from their texts, and no other change."""
-    return remove_repeats(docs, length).select(*docs.columns)
+    return remove_repeats(docs, length, counts=False)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lakeward.session import read_table, shared_dir
 
 #: Ranges per shard; each is sorted by one task, and a range is the most that a shard can
-#: differ from the mean when copies are kept together.
-RANGES_PER_SHARD = 64
+#: Bytes of text that a range holds, about, between the fewest and the most ranges of a shard.
+RANGE_BYTES, MIN_RANGES, MAX_RANGES = 256 << 20, 64, 4096
 #: Expected sampled keys per range.
 SAMPLE_PER_RANGE = 64
 #: A range of this many times the mean bytes is subdivided.
@@ -30,21 +30,22 @@ def _lower_bound(splitters: str, n: int, key: Column) -> Column:
         F.coalesce(F.get(splitters, at + step - 1) < key, F.lit(False)), at + step).otherwise(at))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 16, ranges_per_shard: int = RANGES_PER_SHARD) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int = 16, ranges_per_shard: int | None = None) -> DataFrame:
     """Deal documents to shards 0 to ``shards`` - 1 of near-equal bytes.
 
     Reads ``doc_id`` and ``text``. Returns the whole records with two more columns, shard and
     slot (gapless from 0 in each shard), range-partitioned and sorted by them, so that
     ``write.partitionBy("shard")`` gives each shard a few files in order of slot. A record
     counts as the UTF-8 bytes of its text plus 1; a null text has none. Equal texts share a
-    shard unless their range was overfull.
+    shard unless their range was overfull. Without ``ranges_per_shard`` their number grows with
+    the bytes. Own columns named shard or slot are replaced.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     order = {"__size": (F.octet_length(text) + 1).cast("long"), "__key": F.xxhash64(text), "__tie": F.xxhash64("doc_id", F.lit(1))}
     rows = docs.select(*[c.alias(name) for name, c in order.items()]).checkpoint()
     total = rows.agg(F.sum("__size")).first()[0] or 0
-    n = shards * ranges_per_shard
+    n = shards * (ranges_per_shard or min(max(MIN_RANGES, total // (shards * RANGE_BYTES)), MAX_RANGES))
 
     rate = n * SAMPLE_PER_RANGE / max(total, 1)  # sampled keys per byte
     drawn = F.pmod(F.xxhash64("__key", "__tie"), F.lit(1 << 40)) < F.col("__size") * rate * float(1 << 40)
@@ -91,7 +92,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, ranges_per_shard: int = RA
     moved = in_cells(docs.withColumns(order)).repartitionByRange("__range", "__part")
     return (
         placed(moved).join(F.broadcast(first), "shard")
-        .select(*[F.col(c) for c in docs.columns], "shard", (F.col("__rank") - F.col("__first")).alias("slot"))
+        .select(*[F.col(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", (F.col("__rank") - F.col("__first")).alias("slot"))
         .sortWithinPartitions("shard", "slot")
     )
 

@@ -25,6 +25,8 @@ from lakeward.session import read_table, shared_dir
 SEED = 42
 #: Fingerprints that one shard holds, about; shards grow in number with the input.
 SHARD_SIZE = 20_000
+#: Levels of the tree that deals fingerprints to shards, at most; larger shards are split in their tasks.
+MAX_DEPTH = 16
 #: Sampled fingerprints per shard that choose the tree's boundaries; they affect balance only.
 SAMPLE_PER_SHARD = 64
 #: Below this many fingerprints a branch is compared directly.
@@ -169,7 +171,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     one member of its group, never all pairs.
     """
     n = prints.count()
-    depth = max(0, int(np.ceil(np.log2(max(n, 1) / SHARD_SIZE))))
+    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(n, 1) / SHARD_SIZE)))))
     wanted = SAMPLE_PER_SHARD << depth
     share = min(1.0, wanted / max(n, 1))
     sample = prints.where(F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -205,6 +207,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     group; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def prints_of(batches):
         for batch in batches:
@@ -213,8 +216,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
                 [batch.column(0), batch.column(2), pa.array(prints.view(np.int64))], ["doc_id", ROW_KEY, "fingerprint"])
 
     rows = (
-        docs.select(F.col("doc_id").cast("long"), "text", row_key("doc_id", "text").alias(ROW_KEY))
-        .mapInArrow(prints_of, f"doc_id long, {ROW_KEY} long, fingerprint long").checkpoint()
+        docs.select("doc_id", "text", row_key("doc_id", "text").alias(ROW_KEY))
+        .mapInArrow(prints_of, f"doc_id {kind}, {ROW_KEY} long, fingerprint long").checkpoint()
     )
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(fingerprint_links(distinct, max_bits))

@@ -26,8 +26,8 @@ from lakeward.session import read_table, shared_dir, work_dir
 
 LENGTH = 200
 QGRAM = 24
-#: Bytes of context that one task refines at a time.
-REFINE_BYTES = 2 << 20
+#: Bytes of context that one task refines at a time; so few stay in a processor's cache.
+REFINE_BYTES = 1 << 18
 #: Buckets with more distinct contexts are counted string by string, spread over all tasks.
 HOT_CONTEXTS = 20_000
 
@@ -85,26 +85,37 @@ def refine(data: np.ndarray, length: int) -> np.ndarray:
     """Bucket number of every suffix by its first ``length`` bytes; past the end reads as zeros.
 
     Starts from buckets of eight bytes. A bucket number for ``d`` bytes, together with the
-    number found ``d`` bytes later, gives the number for ``2 d`` bytes.
+    number found ``d`` bytes later, gives the number for ``2 d`` bytes. A suffix that is alone
+    in its bucket keeps that number, so each round sorts only those that are not.
     """
     n = len(data)
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + n]
-    depth, bucket = 0, None
+    bucket = np.zeros(n + 1, np.int64)
+    bucket[n] = -1  # what lies past the end
+    depth, shared = 0, np.arange(n)
     while True:
         order = np.argsort(key)
-        ordered = key[order]
-        bucket = np.empty(n, np.int64)
-        bucket[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
+        shared, key = shared[order], key[order]
+        first, sizes = _groups(key)
+        # A bucket is numbered by its first place, so its parts get numbers that no other bucket has.
+        begin, members = _groups(bucket[shared])
+        bucket[shared] += np.repeat(first, sizes) - np.repeat(begin, members)
         depth = min(length, 2 * depth) if depth else 8
         if depth == length:
-            return bucket
+            return bucket[:n]
+        shared = shared[np.repeat(sizes > 1, sizes)]
         step = min(depth, length - depth)
-        later = np.zeros(n, np.int64)
-        later[:n - step] = bucket[step:] + 1
-        key = (bucket.astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64)
+        later = bucket[np.minimum(shared + step, n)] + 1
+        key = (bucket[shared].astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64)
+
+
+def _groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and size of each run of equal values."""
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1])))
+    return first, np.diff(np.append(first, len(ordered)))
 
 
 def byte_view_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,9 +155,7 @@ def _refined_spans(length: int):
 
     def run(batches):
         held, size = [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             held.append(batch)
             size += batch.column("context").nbytes
             if size < REFINE_BYTES:
@@ -231,7 +240,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
                     pa.array((b - a).astype(np.int16)), pa.array(gram), pa.array(context)],
                     ["text_key", "start", "more", "gram", "context"])
 
-    found = texts.select("text_key", "text").mapInArrow(find, "text_key long, start int, more short, gram long, context long")
+    spark, anchored = docs.sparkSession, work_dir(docs.sparkSession, "anchors")
+    texts.select("text_key", "text").mapInArrow(
+        find, "text_key long, start int, more short, gram long, context long").write.parquet(anchored)
+    found = spark.read.parquet(anchored)
     again = (
         found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
         .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > hot_contexts).alias("hot"))
@@ -244,19 +256,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
             F.collect_list(F.when(F.col("mixed"), F.struct("start", "more", "gram", "hot"))).alias("marks"))
         .checkpoint()
     )
+    fs.delete(spark, anchored)
     span = lambda start, stop: (F.shiftleft(start.cast("long"), 32) + stop).alias("span")
     equal = marked.select("text_key", F.explode("same").alias("m")).select(
         "text_key", span(F.col("m.start"), F.col("m.start") + F.col("m.more") + length))
 
     # Strings around an anchor with differing contexts are compared; one copy of a text will do.
     keepers = marked.where(F.size("marks") > 0).join(copies, "text_key").select(F.col("keeper").alias(ROW_KEY), "marks")
-    folder = work_dir(docs.sparkSession, "contexts")
+    folder = work_dir(spark, "contexts")
     (
         texts.join(keepers, ROW_KEY).select("text_key", "text", "marks")
         .mapInArrow(_contexts(length), "gram long, hot boolean, text_key long, start int, run int, context binary")
         .write.parquet(folder)
     )
-    contexts = docs.sparkSession.read.parquet(folder)
+    contexts = spark.read.parquet(folder)
     refined = (
         contexts.where("not hot").repartition("gram").sortWithinPartitions("gram")
         .mapInArrow(_refined_spans(length), "text_key long, start int, stop int")
@@ -267,7 +280,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_contexts: int = HO
     whole = copies.where("copies > 1").select("text_key", F.lit((1 << 31) - 1).cast("long").alias("span"))
     parts = equal.union(refined.union(counted).select("text_key", span(F.col("start"), F.col("stop")))).union(whole)
     spans = parts.groupBy("text_key").agg(F.collect_set("span").alias("spans")).checkpoint()
-    fs.delete(docs.sparkSession, folder)
+    fs.delete(spark, folder)
     return spans
 
 

@@ -197,3 +197,35 @@ def test_folder_read_takes_names_literally_and_keeps_text_fields(spark, tmp):
     assert dict(a.dtypes)["id"] == "string"
     assert sorted(r["id"] for r in a.collect()) == ["1", "2", "3.5"]
     assert len(read_json_folder(spark, f"{tmp}/in", "h").collect()) == 1
+
+
+def test_tasks_open_the_files_and_an_unreadable_one_fails_only_its_folder(spark, tmp):
+    from lakeward.sources.json_read import gathered_texts, listed_texts
+
+    _write_tree(f"{tmp}/in")
+    keys = spark.createDataFrame([(k,) for k in [*TREE, "a/missing.json", "l"]], "object_key string")
+    texts = listed_texts(spark, f"{tmp}/in", keys)
+    assert texts.inputFiles() == []
+    assert {r["object_key"]: r["value"] for r in texts.where("error IS NULL").collect()} == {k: t for k, t in TREE.items() if t}
+    with gathered_texts(spark, f"{tmp}/in", keys) as (_, texts_of):
+        assert texts_of("a").count() == 2
+        try:
+            texts_of("")  # "l" is a folder, so reading it as a file fails
+            raise AssertionError("an unreadable file went unnoticed")
+        except RuntimeError as exc:
+            assert "l" in str(exc)
+
+
+def test_only_the_given_folders_are_converted(spark, tmp):
+    _write_tree(f"{tmp}/in")
+    first = convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", folders=["a", "no"]).collect()
+    assert [(r["folder"], r["rows"]) for r in first] == [("a", 3), ("no", None)]
+    assert not os.path.exists(f"{tmp}/out/a/sub") and not os.path.exists(f"{tmp}/out/l")
+
+
+def test_field_types_are_handed_on_once_a_batch(spark):
+    from lakeward.functions.json_shape import field_types, json_shape
+
+    bodies = spark.createDataFrame([("f", '{"a": 1}'), ("f", '[{"a": "x"}, {"a": 2}]'), ("f", None)], "folder string, body string")
+    assert sorted(map(tuple, field_types(bodies).collect())) == [("f", "a", "integer"), ("f", "a", "string")]
+    assert "fields" not in bodies.select(json_shape(F.col("body")).alias("s")).schema["s"].dataType.names

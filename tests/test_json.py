@@ -54,7 +54,7 @@ def test_conversion_of_the_edge_tree(spark, tmp):
     assert res["bad"] == (2, None) and res["h"] == (1, None) and res["s p[1]"] == (1, None)
     assert res[""] == (1, None)
     assert res["allbad"][0] is None and res["allbad"][1]
-    assert res["no"][0] is None and res["no"][1]
+    assert res["no"][0] is None and res["no"][1] == "no readable .json file in the folder"
     a = read_folder_output(spark, f"{out}/a")
     assert a.schema.simpleString() == ("struct<b:boolean,big:decimal(24,0),id:double,n:string,"
                                        "t:string,z:struct<x:array<bigint>>>")
@@ -229,3 +229,16 @@ def test_field_types_are_handed_on_once_a_batch(spark):
     bodies = spark.createDataFrame([("f", '{"a": 1}'), ("f", '[{"a": "x"}, {"a": 2}]'), ("f", None)], "folder string, body string")
     assert sorted(map(tuple, field_types(bodies).collect())) == [("f", "a", "integer"), ("f", "a", "string")]
     assert "fields" not in bodies.select(json_shape(F.col("body")).alias("s")).schema["s"].dataType.names
+
+
+def test_a_resumed_run_reads_no_file_of_complete_folders(spark, tmp, monkeypatch):
+    from lakeward.plans import json_tree
+
+    _write_tree(f"{tmp}/in")
+    convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", folders=["a", "l"])
+    read, gather = [], json_tree.gathered_texts
+    monkeypatch.setattr(json_tree, "gathered_texts", lambda spark, root, files: read.extend(
+        r["object_key"] for r in files.collect()) or gather(spark, root, files))
+    resumed = {r["folder"]: r["rows"] for r in convert_json_tree(spark, f"{tmp}/in", f"{tmp}/out", resume=True).collect()}
+    assert resumed["a"] == 3 and resumed["l"] == 1 and resumed["bad"] == 2
+    assert "bad/1.json" in read and not {"a/1.json", "a/2.json", "l/1.json"} & set(read)

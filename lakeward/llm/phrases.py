@@ -1,23 +1,26 @@
 """Phrases whose words belong together, from one count of the longest word windows.
 
-At every word the window of the longest phrase starts; its words stand in one column each,
-padded with empty strings where the piece of text ends. Only these windows are counted. ROLLUP
-over the word columns adds them up to all shorter phrases, because every phrase is the
-beginning of exactly one window wherever it occurs.
+At every word the window of the longest phrase starts; it is shorter where the piece of text
+ends. Only these windows are counted. Their counts add up to those of all phrases, because every
+phrase is the beginning of exactly one window wherever it occurs.
 
 Most windows are rare, and a rare phrase cannot be part of a frequent one. Two earlier passes
 therefore count hashed buckets, first of word pairs, then of the longer windows made of frequent
 pairs. A window ends before the first word with which its bucket is too rare, so nothing frequent
 is lost, and few different windows remain.
+
+Most of what tasks exchange are counts of one, so many of them share a row: the counts of a range
+of buckets, and windows whose hashes fall into the same part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ from lakeward.session import read_table, shared_dir
 #: Buckets of each pass. They stay sharp up to about ``min_count`` times as many words; beyond,
 #: more windows pass, with the same results.
 BUCKETS = 1 << 25
+#: Buckets whose counts travel together.
+RANGE = 1 << 15
+#: Parts into which windows are dealt by hash. A task adds up one part at a time.
+PARTS = 1 << 7
+#: Windows that a task gathers before it hands them on, or adds them up.
+GATHERED = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -87,6 +96,18 @@ def _read(batches) -> Iterator[Words]:
             yield Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], batch.column(0).slice(a, b - a))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """A range's counts in few bytes: a bit for every bucket, then the counts that aren't zero."""
+    return compress(np.packbits(counts > 0).tobytes() + counts[counts > 0].tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(decompress(packed), np.uint8)
+    counts = np.zeros(RANGE, np.uint16)
+    counts[np.unpackbits(data[:RANGE // 8]).view(bool)] = data[RANGE // 8:].view(np.uint16)
+    return counts
+
+
 def _frequent_buckets(texts: DataFrame, min_count: int, counted: Callable) -> np.ndarray:
     """Bits of the buckets that sum up to ``min_count``, four megabytes in all.
 
@@ -101,17 +122,21 @@ def _frequent_buckets(texts: DataFrame, min_count: int, counted: Callable) -> np
             met, n = np.unique(buckets, return_counts=True)
             total[met] = np.minimum(total[met] + n, most)
             total[sure] = most
-        met = np.flatnonzero(total).astype(np.int32)
-        for a in range(0, len(met), 1 << 18):
-            part = met[a:a + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int32))], ["bucket", "n"])
-
-    frequent = texts.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= most)
-    place = F.col("bucket") + 1  # positions in Spark's bitmaps count from 1
-    maps = frequent.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
-    bits = np.zeros((BUCKETS // 32768, 4096), np.uint8)
-    for number, bitmap in maps:
-        bits[number - 1] = np.frombuffer(bitmap, np.uint8)
+        for number, counts in enumerate(total.reshape(-1, RANGE)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([_packed(counts)])], ["range", "counts"])
+
+    def frequent(ranges: pa.Table) -> pa.Table:
+        total = np.zeros(RANGE, np.int64)
+        for packed in ranges["counts"]:
+            total += _unpacked(packed.as_py())
+        bits = np.packbits(total >= most, bitorder="little").tobytes()
+        return pa.table({"range": ranges["range"][:1], "bits": pa.array([bits])})
+
+    counts = texts.mapInArrow(count, "range int, counts binary")
+    bits = np.zeros((BUCKETS // RANGE, RANGE // 8), np.uint8)
+    for number, found in counts.groupBy("range").applyInArrow(frequent, "range int, bits binary").collect():
+        bits[number] = np.frombuffer(found, np.uint8)
     return bits.reshape(-1)
 
 
@@ -146,47 +171,84 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
+def _by_part(windows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """(part, lang, windows, n): all windows of a part and language as one compressed text, a line each, and their counts."""
+    merged = windows.group_by(["part", "lang", "words"]).aggregate([("n", "sum")]).sort_by([("part", "ascending"), ("lang", "ascending"), ("words", "ascending")])
+    part, lang, words, n = (merged[c].combine_chunks() for c in ("part", "lang", "words", "n_sum"))
+    new = pc.or_(pc.not_equal(part[1:], part[:-1]), pc.not_equal(lang[1:], lang[:-1])).to_numpy(zero_copy_only=False)
+    first = np.concatenate(([0], np.flatnonzero(new) + 1))
+    ends = pa.array(np.append(first, len(part)), pa.int32())
+    lines = pc.binary_join(pa.ListArray.from_arrays(ends, words.cast(pa.binary())), b"\n")
+    lines = pa.array([compress(x.as_py()) for x in lines], pa.binary())
+    rows = pa.RecordBatch.from_arrays([part.take(pa.array(first)), lang.take(pa.array(first)), lines, pa.ListArray.from_arrays(ends, n)],
+                                      ["part", "lang", "windows", "n"])
+    for a in range(0, len(rows), 64):
+        yield rows.slice(a, 64)
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, words, n) of the different windows in one part's rows of :func:`_by_part`."""
+    def added(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(["lang", "words"]).aggregate([("n", "sum")])
+        return sums.select(["lang", "words", "n_sum"]).rename_columns(["lang", "words", "n"])
+
+    tables, size, known = [], 0, 0
+    for batch in batches:
+        for lang, packed, n in zip(batch["lang"], batch["windows"], batch["n"]):
+            words = pa.array(decompress(packed.as_py()).decode().split("\n"), pa.string())
+            tables.append(pa.table({"lang": pa.repeat(lang, len(words)), "words": words, "n": n.values}))
+            size += len(words)
+            if size >= max(GATHERED, 2 * known):
+                tables = [added(tables)]
+                size = known = len(tables[0])
+    yield from added(tables).to_batches(1 << 16)
+
+
 def count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """(lang, w1, ..., n): padded windows at every word; words in no frequent pair count as empty ones."""
+    """(lang, words, n): the window at every word, joined by spaces; empty for words in no frequent pair."""
     bits = texts.sparkSession.sparkContext.broadcast(_filters(texts, longest, min_count))
-    names = [f"w{k}" for k in range(1, longest + 1)]
 
     def windows(batches):
         pairs, others = bits.value
+        gathered, size = [], 0
         for words in _read(batches):
             if not len(words.starts):
                 continue
-            langs, buckets = words.lang_names.dictionary, words.buckets(longest)
+            buckets = words.buckets(longest)
             codes, spelled = words.coded()
             goes_on = _is_set(others, buckets[0])
-            columns = [np.where(goes_on, codes + 1, 0)]  # 0 pads
+            columns = [np.where(goes_on, codes + 1, 0)]  # 0: no word
+            part = np.where(goes_on, buckets[0], 0)
             for k in range(1, longest):
                 goes_on = goes_on & _ahead(words.joined, k - 1) & _is_set(pairs if k == 1 else others, buckets[k])
                 columns.append(np.where(goes_on, _ahead(codes, k) + 1, 0))
+                part = np.where(goes_on, buckets[k], part)
             first, n = _distinct([words.lang, *columns])
             spelled = pa.concat_arrays([pa.array([""], pa.large_string()), spelled])
-            for a in range(0, len(first), 1 << 16):
-                rows = first[a:a + (1 << 16)]
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(words.lang[rows])), *[spelled.take(pa.array(c[rows])).cast(pa.string()) for c in columns],
-                     pa.array(n[a:a + (1 << 16)])], ["lang", *names, "n"])
+            joined = pc.binary_join_element_wise(*[spelled.take(pa.array(c[first])) for c in columns], pa.scalar(" ", pa.large_string()))
+            gathered.append(pa.table({
+                "part": pa.array((part[first] % PARTS).astype(np.int32)), "lang": words.lang_names.dictionary.take(pa.array(words.lang[first])),
+                "words": pc.utf8_rtrim(joined, " ").cast(pa.string()), "n": n}))
+            size += len(first)
+            if size >= GATHERED:
+                yield from _by_part(pa.concat_tables(gathered))
+                gathered, size = [], 0
+        if gathered:
+            yield from _by_part(pa.concat_tables(gathered))
 
-    counted = texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
-    return counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    parts = texts.mapInArrow(windows, "part int, lang string, windows binary, n array<long>")
+    return parts.groupBy("part").applyInArrow(_added_up, "lang string, words string, n long")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> DataFrame:
-    """(lang, words, f) of all phrases of 1 to ``longest`` words with ``min_count`` occurrences.
+    """(lang, phrase, f) of all phrases of 1 to ``longest`` words with ``min_count`` occurrences.
 
-    An empty ``words`` has the number of all words of the language.
+    An empty ``phrase`` has the number of all words of the language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    names = [f"w{k}" for k in range(1, longest + 1)]
-    sums = count_windows(texts, longest, min_count).rollup("lang", *names).agg(F.sum("n").alias("f"))
-    # Columns summed over are null, padding is empty: a phrase is followed by nulls only.
-    words = F.array_compact(F.array(*names))
-    return sums.select("lang", words.alias("words"), "f").where(
-        F.col("lang").isNotNull() & ~F.array_contains("words", "") & ((F.size("words") == 0) | (F.col("f") >= min_count)))
+    beginnings = F.expr("""transform(sequence(0, if(words = '', 0, size(split(words, ' ')))), k -> substring_index(words, ' ', k))""")
+    phrases = count_windows(texts, longest, min_count).select("lang", F.explode(beginnings).alias("phrase"), "n")
+    return phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where((F.col("phrase") == "") | (F.col("f") >= min_count))
 
 
 def mine_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, inside_percent: int = 80,
@@ -201,29 +263,30 @@ def mine_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, inside_
     no rows.
     """
     shared_dir(docs.sparkSession)
-    found = frequent_phrases(docs, longest, min_count).withColumn("phrase", F.array_join("words", " ")).checkpoint()
-    totals = found.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
-    known = found.where(F.size("words") > 0).select("lang", "phrase", "f")
-    candidates = found.where(F.size("words") > 1)
+    found = frequent_phrases(docs, longest, min_count).checkpoint()
+    totals = found.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    known = found.where("phrase <> ''")
+    candidates = known.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
+
+    parts = F.expr("""flatten(transform(sequence(2, size(words) - 1), m ->
+        transform(sequence(1, size(words) - m + 1), s -> array_join(slice(words, s, m), ' '))))""")
+    inner = candidates.where(F.size("words") > 2).select("lang", F.explode(parts).alias("phrase"), F.col("f").alias("longer"))
+    covered = inner.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    kept = candidates.join(covered, ["lang", "phrase"], "left").where(
+        F.coalesce(100 * F.col("longer") < inside_percent * F.col("f"), F.lit(True)))
 
-    cut = candidates.select("lang", "words", "phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    cut = cut.select("lang", "phrase", "a", "k", F.array_join(F.slice("words", F.lit(1), F.col("k")), " ").alias("head"),
+    cut = kept.select("lang", "words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    cut = cut.select("lang", "a", "k", F.array_join(F.slice("words", F.lit(1), F.col("k")), " ").alias("head"),
                      F.array_join(F.slice("words", F.col("k") + 1, F.size("words")), " ").alias("tail"))
     cut = cut.join(known.select("lang", F.col("phrase").alias("head"), F.col("f").alias("l")), ["lang", "head"])
     cut = cut.join(known.select("lang", F.col("phrase").alias("tail"), F.col("f").alias("r")), ["lang", "tail"])
     whole = lambda c: f"cast({c} as decimal(19, 0))"  # products may pass 64 bits
     cut = cut.withColumn("score", F.expr(f"cast(2000000 as decimal(7, 0)) * {whole('a')} div {whole('l + r')}"))
-    lowest = cut.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.first("a").alias("a"))
-
-    parts = F.expr("""flatten(transform(sequence(2, size(words) - 1), m ->
-        transform(sequence(1, size(words) - m + 1), s -> array_join(slice(words, s, m), ' '))))""")
-    inner = candidates.where(F.size("words") > 2).select("lang", F.explode(parts).alias("phrase"), F.col("f").alias("longer"))
-    covered = inner.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
-    kept = lowest.join(covered, ["lang", "phrase"], "left").where(
-        F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True)))
+    lowest = cut.groupBy("lang", F.concat_ws(" ", "head", "tail").alias("phrase")).agg(
+        F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.first("a").alias("a"))
 
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = lowest.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeward.llm import example_packing, phrases, resampling
@@ -90,6 +91,25 @@ def test_rare_buckets_only_shorten_windows(docs, monkeypatch):
     assert set(map(tuple, phrases.mine_phrases(docs, min_count=4).collect())) == whole
 
 
+def test_phrase_counts_travel_packed(monkeypatch):
+    rng = np.random.default_rng(3)
+    counts = np.where(rng.random(phrases.RANGE) < 0.06, rng.integers(1, 60_000, phrases.RANGE), 0).astype(np.uint16)
+    assert (phrases._unpacked(phrases._packed(counts)) == counts).all()
+    assert len(phrases._packed(np.minimum(counts, 1))) < 2 * np.count_nonzero(counts)
+
+    # Made-up windows; several of them come twice, and one is empty.
+    windows = [(int(i % 3), "xy"[i % 2], f"w{i % 50} über" if i % 50 else "", int(i)) for i in range(300)]
+    table = pa.table(dict(zip(("part", "lang", "words", "n"), map(list, zip(*windows)))))
+    packed = pa.Table.from_batches(phrases._by_part(table))
+    assert len(packed) == 6  # one row for each part and language
+    want = Counter()
+    for _, lang, words, n in windows:
+        want[lang, words] += n
+    monkeypatch.setattr(phrases, "GATHERED", 7)
+    got = pa.Table.from_batches(phrases._added_up(packed.to_batches(2))).to_pylist()
+    assert len(got) == len(want) and {(r["lang"], r["words"]): r["n"] for r in got} == want
+
+
 @pytest.mark.parametrize("limits", [(256, 256, 256), (256, 3, 256), (256, 256, 90)])
 def test_examples_are_packed_whole_and_within_limits(docs, limits):
     definition = tokenizer_text(example_packing.TOKENIZER)

@@ -15,8 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 def start_division_append(changes: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    # Deduplication leaves every month in every task. A month goes to a quarter of the tasks at
+    # most, so that few files are written and a batch with a single month still has many writers.
+    writers = max(1, int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    by_month = changes.dropDuplicates(["change_id"]).repartition(
+        "year_month", F.pmod(F.xxhash64("change_id"), F.lit(writers)))
     return (
-        changes.dropDuplicates(["change_id"]).writeStream.format("parquet")
+        by_month.writeStream.format("parquet")
         .partitionBy("year_month").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", table)
         .trigger(**trig).start()

@@ -140,6 +140,24 @@ def test_pages_that_are_nearly_all_furniture_are_rejected(spark, own_words):
     assert not any(r["kept"] for r in found.values())
 
 
+def test_quality_reads_each_text_once(spark, tmp, monkeypatch):
+    # Made-up pages with a shared banner, among them rows that come twice and rows with nulls.
+    pages = [(i, f"Our shop {i}\n{_text(40)}\nOUR shop 7", "h" if i % 2 else None) for i in range(40)]
+    odd = [pages[3], (None, pages[3][1], "h"), (None, None, "h"), (50, None, None), (51, "", "h"), (52, "our shop 1\nOur Shop 2", "h")]
+    spark.createDataFrame(pages + odd, "doc_id long, text string, source string").write.parquet(f"{tmp}/pages")
+    docs, plans = spark.read.parquet(f"{tmp}/pages"), []
+    checkpoint = type(docs).checkpoint
+    noted = lambda df, *args: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df, *args)
+    monkeypatch.setattr(type(docs), "checkpoint", noted)
+    judged = quality.judge_quality(docs, max_docs_per_host=10)
+    found = judged.collect()
+    plans.append(judged._jdf.queryExecution().optimizedPlan().toString())
+    assert sum(p.count("Relation [") for p in plans) == 1  # later steps have the signed lines, not the texts
+    assert len(found) == len(pages + odd)
+    assert all(r["kept"] and len(r["removed_lines"]) == 1 for r in found if r["n_words"] > 40)
+    assert not any(r["kept"] for r in found if r["n_words"] <= 40) and sum(r["n_words"] == 0 for r in found) == 3
+
+
 def test_quality_counts_match_brute_force(docs):
     found = _by_id(quality.judge_quality(docs))
     for i, t in ROWS:

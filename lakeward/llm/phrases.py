@@ -171,17 +171,24 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
+def _as_texts(lists: pa.ListArray) -> pa.Array:
+    """Every list of strings as one compressed text, a line each."""
+    return pa.array([compress(x.as_py()) for x in pc.binary_join(lists, b"\n")], pa.binary())
+
+
+def _lines(packed: pa.Scalar) -> pa.Array:
+    return pc.split_pattern(pa.scalar(decompress(packed.as_py()).decode()), "\n").values
+
+
 def _by_part(windows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """(part, lang, windows, n): all windows of a part and language as one compressed text, a line each, and their counts."""
+    """(part, lang, windows, n): all windows of a part and language as one compressed text, and their counts as another."""
     merged = windows.group_by(["part", "lang", "words"]).aggregate([("n", "sum")]).sort_by([("part", "ascending"), ("lang", "ascending"), ("words", "ascending")])
     part, lang, words, n = (merged[c].combine_chunks() for c in ("part", "lang", "words", "n_sum"))
     new = pc.or_(pc.not_equal(part[1:], part[:-1]), pc.not_equal(lang[1:], lang[:-1])).to_numpy(zero_copy_only=False)
     first = np.concatenate(([0], np.flatnonzero(new) + 1))
     ends = pa.array(np.append(first, len(part)), pa.int32())
-    lines = pc.binary_join(pa.ListArray.from_arrays(ends, words.cast(pa.binary())), b"\n")
-    lines = pa.array([compress(x.as_py()) for x in lines], pa.binary())
-    rows = pa.RecordBatch.from_arrays([part.take(pa.array(first)), lang.take(pa.array(first)), lines, pa.ListArray.from_arrays(ends, n)],
-                                      ["part", "lang", "windows", "n"])
+    texts = [_as_texts(pa.ListArray.from_arrays(ends, c.cast(pa.binary()))) for c in (words, n.cast(pa.string()))]
+    rows = pa.RecordBatch.from_arrays([part.take(pa.array(first)), lang.take(pa.array(first)), *texts], ["part", "lang", "windows", "n"])
     for a in range(0, len(rows), 64):
         yield rows.slice(a, 64)
 
@@ -195,8 +202,8 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables, size, known = [], 0, 0
     for batch in batches:
         for lang, packed, n in zip(batch["lang"], batch["windows"], batch["n"]):
-            words = pa.array(decompress(packed.as_py()).decode().split("\n"), pa.string())
-            tables.append(pa.table({"lang": pa.repeat(lang, len(words)), "words": words, "n": n.values}))
+            words = _lines(packed)
+            tables.append(pa.table({"lang": pa.repeat(lang, len(words)), "words": words, "n": _lines(n).cast(pa.int64())}))
             size += len(words)
             if size >= max(GATHERED, 2 * known):
                 tables = [added(tables)]
@@ -236,7 +243,7 @@ def count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
         if gathered:
             yield from _by_part(pa.concat_tables(gathered))
 
-    parts = texts.mapInArrow(windows, "part int, lang string, windows binary, n array<long>")
+    parts = texts.mapInArrow(windows, "part int, lang string, windows binary, n binary")
     return parts.groupBy("part").applyInArrow(_added_up, "lang string, words string, n long")
 
 

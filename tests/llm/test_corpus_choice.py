@@ -110,6 +110,18 @@ def test_phrase_counts_travel_packed(monkeypatch):
     assert len(got) == len(want) and {(r["lang"], r["words"]): r["n"] for r in got} == want
 
 
+def test_window_counts_take_less_than_a_byte_each():
+    # Made-up windows, most of them met once, as in real texts; one part has only the empty window.
+    rng = np.random.default_rng(5)
+    n = np.append(rng.geometric(0.6, 5000), 1 << 40)
+    words = [*(f"w{i} über" for i in range(5000)), ""]
+    table = pa.table({"part": [0] * 5000 + [1], "lang": ["x"] * 5001, "words": words, "n": n})
+    packed = pa.Table.from_batches(phrases._by_part(table))
+    assert packed["n"].nbytes < 5000
+    got = [r for k in range(2) for b in phrases._added_up(packed.slice(k, 1).to_batches()) for r in b.to_pylist()]
+    assert {r["words"]: r["n"] for r in got} == dict(zip(words, n.tolist())) and len(got) == 5001
+
+
 @pytest.mark.parametrize("limits", [(256, 256, 256), (256, 3, 256), (256, 256, 90)])
 def test_examples_are_packed_whole_and_within_limits(docs, limits):
     definition = tokenizer_text(example_packing.TOKENIZER)
